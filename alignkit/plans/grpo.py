@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from alignkit.functions.rewards import all_boxes
 from alignkit.functions.text import code_points, unicode_strip
+from alignkit.operators import rollouts as ops
 from alignkit.operators.rollouts import (
     distinct_rollouts,
     grpo_token_sums,
-    group_advantages,
     kl_sum,
     ref_aligned,
     scored_rollouts,
@@ -193,11 +193,11 @@ def reward_trend(spark: SparkSession, root: str, half: int = 125) -> DataFrame:
     )
 
 
-def group_advantages_job(spark: SparkSession, root: str, eps: float = 1e-4) -> DataFrame:
+def group_advantages(spark: SparkSession, root: str, eps: float = 1e-4) -> DataFrame:
     """Each completion's reward centered and standardized within its group."""
     t = Tables(spark, root)
     s = scored_rollouts(t.rollouts, t.math_problems)
-    return group_advantages(s, eps).select("rollout_id", "group_id", "reward", "centered", "advantage")
+    return ops.group_advantages(s, eps).select("rollout_id", "group_id", "reward", "centered", "advantage")
 
 
 def grpo_objective(
@@ -209,7 +209,7 @@ def grpo_objective(
     usable = (ref_aligned() & (n > 0)).alias("usable")
     sums = [F.when(ref_aligned() & (n > 0), c).alias(name) for name, c in grpo_token_sums(clip).items()]
     s = scored_rollouts(t.rollouts, t.math_problems, n.alias("n_tokens"), usable, *sums)
-    a = group_advantages(s, eps).where(F.col("usable"))
+    a = ops.group_advantages(s, eps).where(F.col("usable"))
     adv = F.col("advantage")
     ratio_term = F.when(adv >= 0, adv * F.col("sum_min_ratio")).otherwise(adv * F.col("sum_max_ratio"))
     per = a.select(
