@@ -11,6 +11,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from alignkit.functions.text import unicode_strip
+
 KNOWN_ROLES = ("system", "user", "assistant")
 
 # Plain chat template: per-role prefix and suffix, joined with no separator.
@@ -28,8 +30,8 @@ def message(role: Column | str, content: Column | str) -> Column:
 
 
 def norm_role(role: Column) -> Column:
-    """Role compared loosely: trimmed of white space and lower-cased."""
-    return F.lower(F.trim(role))
+    """Role compared loosely: stripped of Unicode white space and lower-cased."""
+    return F.lower(unicode_strip(role))
 
 
 def messages_of(role_filter, messages: Column) -> Column:
