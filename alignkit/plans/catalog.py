@@ -5,7 +5,7 @@ Each job is a function ``(spark, tables_dir) -> DataFrame``.
 
 from __future__ import annotations
 
-from alignkit.plans import dpo, evaluation, grpo, math, probes, sft
+from alignkit.plans import dpo, evaluation, grpo, math, probes, runs, sft
 
 JOBS = {
     # online (group-relative) training rollouts
@@ -29,6 +29,8 @@ JOBS = {
     "heavy_hitter_problems": grpo.heavy_hitter_problems,
     "group_completeness": grpo.group_completeness,
     "wrap_completions": grpo.wrap_completions,
+    "late_arrivals": grpo.late_arrivals,
+    "pad_batches": grpo.pad_batches,
     # math problems
     "split_counts": math.split_counts,
     "suspect_labels": math.suspect_labels,
@@ -69,4 +71,7 @@ JOBS = {
     "duplicate_conversations": sft.duplicate_conversations,
     "conversation_clusters": sft.conversation_clusters,
     "near_duplicate_conversations": sft.near_duplicate_conversations,
+    # runs
+    "run_lineage": runs.run_lineage,
+    "run_report": runs.run_report,
 }

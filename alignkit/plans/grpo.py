@@ -385,3 +385,50 @@ def wrap_completions(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     r = distinct_rollouts(t.rollouts, wrap_completion(F.col("completion")).alias("completion_messages"))
     return r.select("rollout_id", "completion_messages", completion_text(F.col("completion_messages")).alias("read_back"))
+
+
+def late_arrivals(spark: SparkSession, root: str, late_after_s: float = 3600.0) -> DataFrame:
+    """Per run: rollouts logged late relative to sampling time, the worst delay, and out-of-order arrivals.
+
+    A rollout is out of order when some rollout of its run was logged earlier
+    but sampled later; that is a running maximum in logging order, computed
+    without gathering a run into one task.
+    """
+    from alignkit.operators.ordering import prefix_max_before
+
+    t = Tables(spark, root)
+    r = distinct_rollouts(
+        t.rollouts, "run_id",
+        F.unix_micros("generated_at").alias("gen_us"), F.unix_micros("logged_at").alias("log_us"),
+    )
+    flagged = prefix_max_before(r, "run_id", "log_us", "gen_us")
+    delay = (F.col("log_us") - F.col("gen_us")) / F.lit(1e6)
+    return flagged.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("rollouts"),
+        F.count(F.when(delay > late_after_s, 1)).alias("late"),
+        (F.count(F.when(delay > late_after_s, 1)) / F.count(F.lit(1))).alias("late_share"),
+        F.max(delay).alias("max_delay_s"),
+        F.count(F.when(F.col("gen_us") < F.col("prev_max"), 1)).alias("out_of_order"),
+    )
+
+
+def pad_batches(spark: SparkSession, root: str, batch_size: int = 8, pad_id: int = 50256) -> DataFrame:
+    """Pad each batch of rollouts (in rollout_id order) to its longest token sequence, with a mask."""
+    from alignkit.operators.numbering import dense_row_numbers
+
+    t = Tables(spark, root)
+    r = distinct_rollouts(t.rollouts, "token_ids")
+    numbered = dense_row_numbers(r, ["rollout_id"]).withColumn(
+        "batch", F.floor(F.col("row_number") / batch_size).cast("long")
+    )
+    n = token_count()
+    # Batches hold batch_size rows, so a window per batch spreads evenly over tasks.
+    width = F.max(n).over(Window.partitionBy("batch")).cast("int")
+    sized = numbered.select("rollout_id", "batch", "token_ids", n.alias("n"), width.alias("width"))
+    pad = (F.col("width") - F.col("n")).cast("int")
+    return sized.select(
+        "rollout_id", "batch", "width",
+        F.concat(F.coalesce("token_ids", F.array().cast("array<int>")), F.array_repeat(F.lit(pad_id), pad)).alias("input_ids"),
+        F.concat(F.array_repeat(F.lit(1), F.col("n").cast("int")), F.array_repeat(F.lit(0), pad)).alias("mask"),
+        pad.alias("pad"),
+    )
