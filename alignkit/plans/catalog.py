@@ -6,6 +6,7 @@ Each job is a function ``(spark, tables_dir) -> DataFrame``.
 from __future__ import annotations
 
 from alignkit.plans import dpo, evaluation, grpo, math, probes, runs, sft
+from alignkit.streaming import rollouts as streams
 
 JOBS = {
     # online (group-relative) training rollouts
@@ -74,4 +75,8 @@ JOBS = {
     # runs
     "run_lineage": runs.run_lineage,
     "run_report": runs.run_report,
+    # streaming
+    "reward_windows_stream": streams.reward_windows_stream,
+    "reward_stream_by_step": streams.reward_stream_by_step,
+    "upsert_rollouts": streams.upsert_rollouts,
 }
