@@ -5,7 +5,7 @@ Each job is a function ``(spark, tables_dir) -> DataFrame``.
 
 from __future__ import annotations
 
-from alignkit.plans import dpo, evaluation, grpo, math, probes, runs, sft
+from alignkit.plans import dpo, evaluation, grpo, inference, math, probes, runs, sft
 from alignkit.streaming import rollouts as streams
 
 JOBS = {
@@ -75,6 +75,11 @@ JOBS = {
     # runs
     "run_lineage": runs.run_lineage,
     "run_report": runs.run_report,
+    # tokenizer and reward-function jobs (no model needed)
+    "tokenize": inference.tokenize,
+    "decode_completions": inference.decode_completions,
+    "sft_examples": inference.sft_examples,
+    "apply_reward_function": inference.apply_reward_function,
     # streaming
     "reward_windows_stream": streams.reward_windows_stream,
     "reward_stream_by_step": streams.reward_stream_by_step,
