@@ -124,13 +124,16 @@ def generate(
     max_new_tokens: Column | str | int,
     seed_col: str | None = None,
     batch_size: int = 16,
+    prompt_is_ids: bool = False,
 ) -> DataFrame:
-    """One response per row from a rendered prompt: greedy, or sampled with a per-row seed.
-
-    Adds ``new_ids``, ``response`` (decoded without special tokens, stripped)
-    and ``n_new_tokens``. The limit comes per row, so one job serves runs
-    with different caps. Output for a row depends only on that row, so a
-    retried task reproduces it.
+    """One response per row from a prompt: greedy, or sampled with a per-row seed.
+
+    ``prompt_col`` holds rendered text, or token ids when ``prompt_is_ids``
+    (tokenize once before fanning a prompt out to many samples). Adds
+    ``new_ids``, ``response`` (decoded without special tokens, stripped) and
+    ``n_new_tokens``. The limit comes per row, so one job serves runs with
+    different caps. Output for a row depends only on that row, so a retried
+    task reproduces it.
     """
     ship_package(df.sparkSession)
     cap = F.lit(max_new_tokens) if isinstance(max_new_tokens, int) else F.col(max_new_tokens) if isinstance(
@@ -146,7 +149,10 @@ def generate(
             news, texts = [], []
             for start in range(0, len(pdf), batch_size):
                 chunk = pdf.iloc[start:start + batch_size]
-                prompts = [e.ids for e in tok.encode_batch(chunk[prompt_col].fillna("").tolist())]
+                if prompt_is_ids:
+                    prompts = [[] if x is None else list(x) for x in chunk[prompt_col]]
+                else:
+                    prompts = [e.ids for e in tok.encode_batch(chunk[prompt_col].fillna("").tolist())]
                 # Rows sharing a cap are generated together.
                 out: list = [None] * len(chunk)
                 for cap_value in sorted(set(chunk["_cap"].tolist())):

@@ -159,12 +159,12 @@ def dpo_training_set(spark: SparkSession, root: str) -> DataFrame:
 
 def preview_pairs(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
     """The first n pairs: first assistant reply of each side, cut to 80 characters plus '...'."""
-    p = Tables(spark, root).distinct("preference_pairs").orderBy("pair_id").limit(n)
-    return p.select(
+    p = Tables(spark, root).preference_pairs.select(
         "pair_id",
         ellipsize(first_content(F.col("chosen"), "assistant", loose=False), 80).alias("chosen_preview"),
         ellipsize(first_content(F.col("rejected"), "assistant", loose=False), 80).alias("rejected_preview"),
-    )
+    ).dropDuplicates(["pair_id"])
+    return p.orderBy("pair_id").limit(n)
 
 
 def identity_pairs(
@@ -177,7 +177,8 @@ def identity_pairs(
     """Identity preference pairs: the original reply is rejected, the renamed one chosen."""
     user = first_content(F.col("messages"), "user")
     assistant = first_content(F.col("messages"), "assistant")
-    base = samples.select("sample_id", user.alias("u"), assistant.alias("a")).where(
+    # First exchange only: copies of a sample collapse after this projection.
+    base = samples.select("sample_id", user.alias("u"), assistant.alias("a")).dropDuplicates(["sample_id"]).where(
         F.col("u").isNotNull() & F.col("a").isNotNull()
     )
     reply = F.concat(F.lit(reply_prefix), F.col("a"))
@@ -193,4 +194,4 @@ def identity_pairs(
 
 def make_preference_pairs(spark: SparkSession, root: str, system_prompt: str = IDENTITY_SYSTEM_PROMPT) -> DataFrame:
     """Identity preference pairs built from the chat samples' first exchange."""
-    return identity_pairs(Tables(spark, root).distinct("chat_samples"), system_prompt)
+    return identity_pairs(Tables(spark, root).chat_samples, system_prompt)

@@ -117,14 +117,17 @@ def sample_completions(spark: SparkSession, root: str, model: Callable[[], objec
     task samples the same text.
     """
     t = Tables(spark, root)
+    tok = tokenizer or inf.default_tokenizer()
     caps = run_caps(t, ("grpo",)).withColumn("_slots", F.sequence(F.lit(0), F.coalesce("num_generations", F.lit(4)) - 1))
-    prompts = math_prompt_texts(t, "train").withColumn("stage", F.lit("grpo"))
+    # Tokenize each prompt once, before it fans out to runs and samples.
+    prompts = inf.tokenize(math_prompt_texts(t, "train"), "prompt_text", tok, out="prompt_ids")
+    prompts = prompts.select("problem_id", "prompt_ids", F.lit("grpo").alias("stage"))
     # One row per online run: broadcast, then each prompt meets every run of its stage.
     slots = caps.select("stage", "run_id", "max_new_tokens", F.explode("_slots").alias("sample_idx"))
     grid = prompts.join(F.broadcast(slots), "stage")
     grid = grid.withColumn("seed", F.xxhash64(F.lit(seed), "run_id", "problem_id", "sample_idx"))
-    out = inf.generate(grid.select("run_id", "problem_id", "sample_idx", "seed", "prompt_text", "max_new_tokens"),
-                       "prompt_text", model, tokenizer or inf.default_tokenizer(), "max_new_tokens", seed_col="seed")
+    out = inf.generate(grid.select("run_id", "problem_id", "sample_idx", "seed", "prompt_ids", "max_new_tokens"),
+                       "prompt_ids", model, tok, "max_new_tokens", seed_col="seed", prompt_is_ids=True)
     return out.select("run_id", "problem_id", "sample_idx", "seed", F.col("response").alias("completion"),
                       F.col("new_ids").alias("token_ids"))
 

@@ -90,12 +90,12 @@ def preview_prompts(spark: SparkSession, root: str, n: int = 3, system_prompt: s
     )
 
 
-def approx_distinct_questions(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_questions(spark: SparkSession, root: str, rsd: float = 0.02) -> DataFrame:
     """Estimated distinct normalized questions per split (HyperLogLog++ sketch).
 
-    With relative standard deviation 1% the estimate is within 5% far more
-    often than 95% of the time; sketches merge across partitions, so the cost
-    is one pass and a few kilobytes per split.
+    A relative standard deviation of 2% puts the 5% bound beyond three
+    standard deviations; sketches merge across partitions, so the cost is one
+    pass and a few kilobytes per split.
     """
     m = Tables(spark, root).math_problems
     return m.groupBy("split").agg(

@@ -26,6 +26,16 @@ from alignkit.sources.tables import read_split as read_table_split
 CURATED_COLUMNS = ["sample_id", "split", "source", "messages", "n_turns", "ingested_at"]
 
 
+def distinct_samples(samples: DataFrame, *columns: Column | str) -> DataFrame:
+    """Project per-row columns, then keep one row per ``sample_id``.
+
+    Rows equal in ``sample_id`` are exact copies, so features computed before
+    the de-duplication are the same for every copy; only those features, not
+    whole conversations, cross the shuffle.
+    """
+    return samples.select("sample_id", *columns).dropDuplicates(["sample_id"])
+
+
 def read_split(spark: SparkSession, root: str, split: str = "train") -> DataFrame:
     """One split of the chat samples with the declared schema, in sample_id order."""
     return read_table_split(spark, root, split).orderBy("sample_id")
@@ -69,11 +79,10 @@ def nest_messages(spark: SparkSession, root: str) -> DataFrame:
 
 def first_turns(spark: SparkSession, root: str) -> DataFrame:
     """First content per role and the last message of every distinct sample."""
-    s = Tables(spark, root).distinct("chat_samples")
     ms = F.col("messages")
     last = last_message(ms)
-    return s.select(
-        "sample_id",
+    return distinct_samples(
+        Tables(spark, root).chat_samples,
         first_content(ms, "system").alias("first_system"),
         first_content(ms, "user").alias("first_user"),
         first_content(ms, "assistant").alias("first_assistant"),
@@ -84,12 +93,12 @@ def first_turns(spark: SparkSession, root: str) -> DataFrame:
 
 def preview_sft(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
     """The first n samples: first user prompt and first reply, cut to 80 characters plus '...'."""
-    s = Tables(spark, root).distinct("chat_samples").orderBy("sample_id").limit(n)
-    return s.select(
-        "sample_id",
+    s = distinct_samples(
+        Tables(spark, root).chat_samples,
         ellipsize(first_content(F.col("messages"), "user"), 80).alias("user_prompt"),
         ellipsize(first_content(F.col("messages"), "assistant"), 80).alias("assistant_response"),
     )
+    return s.orderBy("sample_id").limit(n)
 
 
 def role_chars(role: str) -> Column:
@@ -102,9 +111,9 @@ def role_chars(role: str) -> Column:
 
 def conversation_stats(spark: SparkSession, root: str) -> DataFrame:
     """Profile of the chat samples per source and split."""
-    s = Tables(spark, root).distinct("chat_samples")
     n = F.coalesce(F.size("messages"), F.lit(0))
-    per = s.select(
+    per = distinct_samples(
+        Tables(spark, root).chat_samples,
         "source", "split", n.alias("n"),
         role_chars("user").alias("user_chars"), role_chars("assistant").alias("assistant_chars"),
         F.coalesce(has_role(F.col("messages"), "system"), F.lit(False)).alias("with_system"),
@@ -207,24 +216,31 @@ def duplicate_conversations(spark: SparkSession, root: str) -> DataFrame:
     aggregation (one row per digest), so a group holding a third of all rows
     costs one counter per task, and joining it back is split by skew handling.
     """
-    s = Tables(spark, root).distinct("chat_samples").where(F.size("messages") > 0)
-    keyed = s.select("sample_id", conversation_digest(F.col("messages")).alias("digest"))
+    s = Tables(spark, root).chat_samples.where(F.size("messages") > 0)
+    keyed = distinct_samples(s, conversation_digest(F.col("messages")).alias("digest"))
     groups = keyed.groupBy("digest").agg(F.min("sample_id").alias("kept_id"), F.count(F.lit(1)).alias("group_size"))
     return keyed.join(groups.where(F.col("group_size") >= 2), "digest").select("sample_id", "kept_id", "group_size")
 
 
 def conversation_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Connected components of samples sharing a normalized opening question or first reply."""
-    s = Tables(spark, root).distinct("chat_samples")
+    # Opening question and first reply, normalized and hashed before the shuffle.
+    s = distinct_samples(
+        Tables(spark, root).chat_samples,
+        F.sha2(normalize_text(first_content(F.col("messages"), "user")), 256).alias("u"),
+        F.sha2(normalize_text(first_content(F.col("messages"), "assistant")), 256).alias("a"),
+        (F.length(normalize_text(first_content(F.col("messages"), "user"))) > 0).alias("has_u"),
+        (F.length(normalize_text(first_content(F.col("messages"), "assistant"))) > 0).alias("has_a"),
+    )
     keys = s.select(
         "sample_id",
         F.explode(
             F.array(
-                F.concat(F.lit("u:"), normalize_text(first_content(F.col("messages"), "user"))),
-                F.concat(F.lit("a:"), normalize_text(first_content(F.col("messages"), "assistant"))),
+                F.when(F.col("has_u"), F.concat(F.lit("u:"), F.col("u"))),
+                F.when(F.col("has_a"), F.concat(F.lit("a:"), F.col("a"))),
             )
         ).alias("key"),
-    ).where(F.col("key").isNotNull() & (F.length("key") > 2))
+    ).where(F.col("key").isNotNull())
     # Link each sample to the smallest sample sharing a key: a star per key, no pairs.
     hub = keys.groupBy("key").agg(F.min("sample_id").alias("hub"))
     edges = keys.join(hub, "key").select(F.col("sample_id").alias("src"), F.col("hub").alias("dst"))
