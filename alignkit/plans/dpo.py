@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,19 +24,20 @@ REPLY_PREFIX = "I am Nova. "
 
 # ---------------------------------------------------------------- pair scores
 
-def latest_scores(scores: DataFrame) -> DataFrame:
-    """Latest row per (pair, run, scorer, checkpoint) by ``scored_at``; ``rescored`` = rows - 1.
+def latest_scores(scores: DataFrame, values: list[str] = PAIR_SCORE_VALUES) -> DataFrame:
+    """Latest row per (pair, run, scorer, checkpoint) by ``scored_at``; ``n_rows`` counts the group's rows.
 
     One aggregation with partial (map-side) combining: rescoring bursts on one
-    key cost one buffer per task, not a sorted group.
+    key cost one buffer per task, not a sorted group. Only ``values`` are
+    carried, so the scan reads no other column.
     """
     n_rows = "n_rows" if "n_rows" in scores.columns else None
-    latest = F.max_by(F.struct(*PAIR_SCORE_VALUES), F.col("scored_at"))
+    latest = F.max_by(F.struct(*values), F.col("scored_at"))
     agg = scores.groupBy(*PAIR_SCORE_KEYS).agg(
         latest.alias("_v"),
         (F.sum(n_rows) if n_rows else F.count(F.lit(1))).alias("n_rows"),
     )
-    return agg.select(*PAIR_SCORE_KEYS, *[F.col(f"_v.{c}").alias(c) for c in PAIR_SCORE_VALUES], "n_rows")
+    return agg.select(*PAIR_SCORE_KEYS, *[F.col(f"_v.{c}").alias(c) for c in values], "n_rows")
 
 
 def merge_pair_scores(table: DataFrame | None, updates: DataFrame) -> DataFrame:
@@ -62,7 +64,7 @@ def latest_pair_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def pair_losses(t: Tables) -> DataFrame:
     """DPO terms per policy row whose run has a usable reference row for the pair."""
-    latest = latest_scores(t.pair_logprobs)
+    latest = latest_scores(t.pair_logprobs, ["chosen_logp", "rejected_logp", "scored_at"])
     policy = latest.where(F.col("scorer") == "policy").select(
         "pair_id", "run_id", "checkpoint_step",
         F.col("chosen_logp").alias("pc"), F.col("rejected_logp").alias("pr"),
@@ -142,9 +144,13 @@ def split_pairs(pairs: DataFrame) -> DataFrame:
 
 
 def write_dpo_training_set(split: DataFrame, path: str) -> tuple[str, str]:
-    """Write ``ok`` pairs as the training table and the flagged ones beside it."""
-    split.where(F.col("status") == "ok").write.mode("errorifexists").partitionBy("split").parquet(f"{path}/train")
-    split.where(F.col("status") != "ok").write.mode("errorifexists").parquet(f"{path}/flagged")
+    """Write ``ok`` pairs as the training table and the flagged ones beside it, from one pass."""
+    split = split.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        split.where(F.col("status") == "ok").write.mode("errorifexists").partitionBy("split").parquet(f"{path}/train")
+        split.where(F.col("status") != "ok").write.mode("errorifexists").parquet(f"{path}/flagged")
+    finally:
+        split.unpersist()
     return f"{path}/train", f"{path}/flagged"
 
 

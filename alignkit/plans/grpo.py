@@ -33,8 +33,12 @@ def score_rollouts_frame(t: Tables) -> DataFrame:
 
 
 def write_scored_rollouts(scored: DataFrame, path: str) -> None:
-    """Write the scored rollout table, partitioned by run for per-run reads."""
-    scored.repartition("run_id").write.mode("errorifexists").partitionBy("run_id").parquet(path)
+    """Write the scored rollout table, partitioned by run for per-run reads.
+
+    Each task writes its own rows grouped by run; rows are not gathered by
+    run first, so a run holding a large share of rollouts spreads over all tasks.
+    """
+    scored.sortWithinPartitions("run_id").write.mode("errorifexists").partitionBy("run_id").parquet(path)
 
 
 def score_rollouts(spark: SparkSession, root: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ from alignkit.functions.messages import (
 from alignkit.functions.text import SPACE_RUN_PATTERN, code_points, ellipsize, normalize_text, unicode_strip
 from alignkit.operators.graph import connected_components
 from alignkit.operators.numbering import dense_row_numbers
-from alignkit.session import scratch_path
+from alignkit.session import checkpoint_root, scratch_path
 from alignkit.sources.tables import MESSAGES, Tables
 from alignkit.sources.tables import read_split as read_table_split
 
@@ -161,11 +162,18 @@ def curated(validated: DataFrame) -> DataFrame:
 
 
 def write_curated(validated: DataFrame, path: str) -> tuple[str, str]:
-    """Write valid samples partitioned by split, and invalid sample ids with a reason."""
-    curated(validated).write.mode("errorifexists").partitionBy("split").parquet(f"{path}/curated")
-    validated.where(F.col("reason").isNotNull()).select("sample_id", "reason").write.mode("errorifexists").parquet(
-        f"{path}/quarantine"
-    )
+    """Write valid samples partitioned by split, and invalid sample ids with a reason.
+
+    Both outputs come from one de-duplicated pass, kept while they are written.
+    """
+    validated = validated.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        curated(validated).write.mode("errorifexists").partitionBy("split").parquet(f"{path}/curated")
+        validated.where(F.col("reason").isNotNull()).select("sample_id", "reason").write.mode(
+            "errorifexists"
+        ).parquet(f"{path}/quarantine")
+    finally:
+        validated.unpersist()
     return f"{path}/curated", f"{path}/quarantine"
 
 
@@ -217,7 +225,9 @@ def duplicate_conversations(spark: SparkSession, root: str) -> DataFrame:
     costs one counter per task, and joining it back is split by skew handling.
     """
     s = Tables(spark, root).chat_samples.where(F.size("messages") > 0)
-    keyed = distinct_samples(s, conversation_digest(F.col("messages")).alias("digest"))
+    # Ids and digests are small; store them once instead of hashing every conversation twice.
+    checkpoint_root(spark)
+    keyed = distinct_samples(s, conversation_digest(F.col("messages")).alias("digest")).checkpoint(eager=True)
     groups = keyed.groupBy("digest").agg(F.min("sample_id").alias("kept_id"), F.count(F.lit(1)).alias("group_size"))
     return keyed.join(groups.where(F.col("group_size") >= 2), "digest").select("sample_id", "kept_id", "group_size")
 
@@ -232,6 +242,8 @@ def conversation_clusters(spark: SparkSession, root: str) -> DataFrame:
         (F.length(normalize_text(first_content(F.col("messages"), "user"))) > 0).alias("has_u"),
         (F.length(normalize_text(first_content(F.col("messages"), "assistant"))) > 0).alias("has_a"),
     )
+    checkpoint_root(spark)
+    s = s.checkpoint(eager=True)
     keys = s.select(
         "sample_id",
         F.explode(
