@@ -4,7 +4,8 @@
 task; a run holding a third of the data would then sit on one executor. Here
 rows are range-partitioned on ``(part, order)`` so a hot part spreads over many
 tasks, each task scans its sorted rows once, and the maximum carried in from
-earlier tasks comes from a table with one row per (task, part).
+earlier tasks comes from a table with one row per (task, part), joined after
+the scan so that any join strategy keeps the result right.
 """
 
 from __future__ import annotations
@@ -32,8 +33,7 @@ def _strict_prefix_max(batches: Iterator[pd.DataFrame], part: str, order: str, v
         for p, rows in pdf.groupby(part, sort=False).indices.items():
             keys = pdf[order].to_numpy()[rows]
             vals = pdf[value].to_numpy(dtype="float64")[rows]
-            seed = pdf["_seed"].to_numpy(dtype="float64")[rows[0]]
-            last_key, before, at = carry.get(p, (None, seed, -np.inf))
+            last_key, before, at = carry.get(p, (None, -np.inf, -np.inf))
             uniq, start = np.unique(keys, return_index=True)
             gmax = np.maximum.reduceat(vals, start)
             if last_key is not None and uniq[0] == last_key:
@@ -63,14 +63,19 @@ def prefix_max_before(df: DataFrame, part: str, order: str, value: str, num_part
         .withColumn("_pid", F.spark_partition_id())
         .checkpoint(eager=True)
     )
-    per_task = ranged.groupBy("_pid", part).agg(F.max(F.col(value).cast("double")).alias("_m"))
-    earlier = Window.partitionBy(part).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    seeds = per_task.select("_pid", part, F.coalesce(F.max("_m").over(earlier), F.lit(float("-inf"))).alias("_seed"))
-    # One row per (task, part): bounded by the task count times the parts that share a task.
-    tagged = ranged.join(F.broadcast(seeds), ["_pid", part]).sortWithinPartitions(part, order)
-    schema = StructType([*tagged.schema.fields, StructField("prev_max", DoubleType())])
+    schema = StructType([*ranged.schema.fields, StructField("prev_max", DoubleType())])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return _strict_prefix_max(batches, part, order, value)
 
-    return tagged.mapInPandas(run, schema).drop("_pid", "_seed")
+    # Running maximum inside each task, in the task's sorted order.
+    local = ranged.mapInPandas(run, schema)
+    # Maximum over earlier tasks per part: one row per (task, part). Ranges are
+    # contiguous, so that is at most tasks + parts rows; the planner picks the
+    # join strategy from its measured size.
+    per_task = ranged.groupBy("_pid", part).agg(F.max(F.col(value).cast("double")).alias("_m"))
+    earlier = Window.partitionBy(part).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    seeds = per_task.select("_pid", part, F.coalesce(F.max("_m").over(earlier), F.lit(float("-inf"))).alias("_seed"))
+    return local.join(seeds, ["_pid", part], "left").withColumn(
+        "prev_max", F.greatest(F.col("prev_max"), F.coalesce(F.col("_seed"), F.lit(float("-inf"))))
+    ).drop("_pid", "_seed")

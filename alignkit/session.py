@@ -32,10 +32,19 @@ def build_session(master: str | None = None, app_name: str = "alignkit", conf: d
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, from ``spark.checkpoint.dir``."""
+    """The shared checkpoint folder of the session, from ``spark.checkpoint.dir``.
+
+    A local-mode session without one gets a fresh folder on this machine, which
+    is then the whole cluster; any other session must name a shared folder.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="alignkit-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a shared folder for checkpoints and job tables"
