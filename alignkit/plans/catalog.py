@@ -32,6 +32,7 @@ JOBS = {
     "wrap_completions": grpo.wrap_completions,
     "late_arrivals": grpo.late_arrivals,
     "pad_batches": grpo.pad_batches,
+    "reward_by_source": grpo.reward_by_source,
     # math problems
     "split_counts": math.split_counts,
     "suspect_labels": math.suspect_labels,
@@ -46,6 +47,7 @@ JOBS = {
     "eval_flips": evaluation.eval_flips,
     "checkpoint_ratings": evaluation.checkpoint_ratings,
     "strip_responses": evaluation.strip_responses,
+    "eval_failure_forms": evaluation.eval_failure_forms,
     # probes
     "identity_shift": probes.identity_shift,
     "probe_before_after": probes.probe_before_after,
@@ -72,6 +74,7 @@ JOBS = {
     "duplicate_conversations": sft.duplicate_conversations,
     "conversation_clusters": sft.conversation_clusters,
     "near_duplicate_conversations": sft.near_duplicate_conversations,
+    "chat_split_leakage": sft.chat_split_leakage,
     # runs
     "run_lineage": runs.run_lineage,
     "run_report": runs.run_report,

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from alignkit.functions.rewards import exact_match_reward
+from alignkit.functions.rewards import all_boxes, boxed, exact_match_reward
 from alignkit.functions.text import unicode_strip
 from alignkit.operators.rating import bradley_terry
 from alignkit.operators.rollouts import problem_labels
@@ -97,3 +97,24 @@ def strip_responses(spark: SparkSession, root: str) -> DataFrame:
     r = Tables(spark, root).eval_responses.select("response_id", "response").dropDuplicates(["response_id"])
     stripped = unicode_strip(F.col("response"))
     return r.select("response_id", stripped.alias("stripped"), (~stripped.eqNullSafe(F.col("response"))).alias("changed"))
+
+
+def eval_failure_forms(spark: SparkSession, root: str) -> DataFrame:
+    """Why evaluation answers failed, per run and phase: no box, spacing, a later box, wrong."""
+    s = scored_responses(Tables(spark, root))
+    b = boxed(F.col("response"))
+    later = F.filter(all_boxes(F.col("response")), lambda _x, i: i > 0)
+    label = F.col("ground_truth")
+    cls = (
+        F.when(F.coalesce(F.length("response"), F.lit(0)) == 0, "null")
+        .when(label.isNull(), "no_label")
+        .when(F.col("reward") == 1.0, "correct")
+        .when(b == "", "no_box")
+        .when(unicode_strip(b) == label, "spacing")
+        .when(F.exists(later, lambda x: x == label), "other_box_right")
+        .otherwise("wrong")
+    )
+    counts = s.groupBy("run_id", "phase", cls.alias("class")).agg(F.count(F.lit(1)).alias("responses"))
+    return counts.withColumn(
+        "share", F.col("responses") / F.sum("responses").over(Window.partitionBy("run_id", "phase"))
+    )

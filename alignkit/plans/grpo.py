@@ -436,3 +436,20 @@ def pad_batches(spark: SparkSession, root: str, batch_size: int = 8, pad_id: int
         F.concat(F.array_repeat(F.lit(1), F.col("n").cast("int")), F.array_repeat(F.lit(0), pad)).alias("mask"),
         pad.alias("pad"),
     )
+
+
+def reward_by_source(spark: SparkSession, root: str) -> DataFrame:
+    """Mean reward and solved share per online run and math problem source.
+
+    Shows which data sources a run learns from; completions of unknown
+    problems have no source and are left out.
+    """
+    t = Tables(spark, root)
+    s = scored_rollouts(t.rollouts, t.math_problems, how="inner")
+    sources = t.math_problems.select("problem_id", "source")
+    per = s.join(sources, "problem_id").groupBy("run_id", "source").agg(
+        F.count(F.lit(1)).alias("completions"),
+        F.countDistinct("problem_id").alias("problems"),
+        F.avg("reward").alias("mean_reward"),
+    )
+    return per

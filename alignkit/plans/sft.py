@@ -289,3 +289,19 @@ def near_duplicate_conversations(
     return near_duplicate_pairs(docs, threshold=threshold, bands=bands, rows=rows, seed=seed).select(
         "a_id", "b_id", "similarity"
     )
+
+
+def chat_split_leakage(spark: SparkSession, root: str) -> DataFrame:
+    """Test samples whose conversation also appears in the train split.
+
+    One row per leaking test sample with how many train copies exist and the
+    smallest such train id; no sample pairs are formed, so a conversation
+    repeated many times costs one aggregate row.
+    """
+    s = Tables(spark, root).chat_samples.where(F.size("messages") > 0)
+    keyed = distinct_samples(s, "split", conversation_digest(F.col("messages")).alias("digest"))
+    train = keyed.where(F.col("split") == "train").groupBy("digest").agg(
+        F.count(F.lit(1)).alias("train_copies"), F.min("sample_id").alias("train_sample_id")
+    )
+    test = keyed.where(F.col("split") == "test").select(F.col("sample_id").alias("test_sample_id"), "digest")
+    return test.join(train, "digest").select("test_sample_id", "train_sample_id", "train_copies")
