@@ -34,10 +34,6 @@ def norm_role(role: Column) -> Column:
     return F.lower(unicode_strip(role))
 
 
-def messages_of(role_filter, messages: Column) -> Column:
-    return F.filter(messages, role_filter)
-
-
 def first_content(messages: Column, role: str, loose: bool = True) -> Column:
     """Content of the first message with the role; null when none or null list.
 
