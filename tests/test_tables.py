@@ -44,7 +44,16 @@ def test_run_reports_hold_their_sections(spark, sf001):
     rows = {r["run_id"]: (r["stage"], json.loads(r["report"])) for r in run_report(spark, sf001).collect()}
     runs = spark.read.parquet(f"{sf001}/model_runs.parquet").count()
     assert len(rows) == runs
+    keys = {
+        "sft": ["model", "timestamp", "num_training_samples", "before_sft", "after_sft"],
+        "dpo": ["model", "timestamp", "num_training_samples", "dpo_beta", "before_dpo", "after_dpo"],
+        "grpo": ["model", "timestamp", "num_training_samples", "num_eval_samples", "accuracy_before_grpo",
+                 "accuracy_after_grpo", "before_grpo", "after_grpo"],
+    }
     for stage, doc in rows.values():
-        assert {"run_name", "stage", "base_model", "before_probes", "after_probes", "accuracy_before"} <= set(doc)
-        if stage == "grpo" and doc["num_eval_samples"]:
-            assert doc["pct_before"].endswith("%")
+        assert list(doc) == keys[stage]
+        if stage in ("sft", "dpo"):
+            assert all(set(item) == {"question", "answer"} for item in doc[f"before_{stage}"])
+        else:
+            detail = spark.read.parquet(doc["after_grpo"]["table"]) if doc["after_grpo"]["rows"] else None
+            assert detail is None or detail.count() == doc["after_grpo"]["rows"]
