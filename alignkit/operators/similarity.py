@@ -1,7 +1,8 @@
 """Near-duplicate detection with MinHash locality-sensitive hashing.
 
-Shingles are hashed once in the JVM; the MinHash signature and band keys are
-computed with numpy over Arrow batches, one vectorized pass per document.
+Each document is split, shingled, hashed and MinHashed in one pass over an
+Arrow batch (Python's own white-space split, xxh64, numpy); the shingle
+strings are kept so that similarities of candidate pairs are exact.
 Documents whose shingle sets are identical are folded to one representative
 before hashing and bucketing, so groups of copies never fill a bucket; their members are expanded again only in the output.
 """
@@ -12,59 +13,65 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from alignkit.session import checkpoint_root, ship_package
 
 _PRIME = (1 << 31) - 1
 
 
-def shingles(words: Column, k: int = 5) -> Column:
-    """Distinct k-word sequences joined by one space; empty when fewer than k words.
-
-    The word array is shifted k times and zipped, so the lambda only touches
-    its own element: an outer expression referenced inside a lambda would be
-    re-evaluated for every element.
-    """
-    shifted = [F.slice(words, j + 1, F.greatest(F.size(words) - j, F.lit(0))).alias(f"w{j}") for j in range(k)]
-    zipped = F.arrays_zip(*shifted)
-    grams = F.transform(
-        F.filter(zipped, lambda z: z[f"w{k - 1}"].isNotNull()),
-        lambda z: F.concat_ws(" ", *[z[f"w{j}"] for j in range(k)]),
-    )
-    return F.when(F.size(words) >= k, F.array_distinct(grams)).otherwise(F.array().cast("array<string>"))
+SKETCH = StructType([
+    StructField("sh", ArrayType(StringType())),
+    StructField("set_key", StringType()),
+    StructField("buckets", ArrayType(LongType())),
+])
 
 
-def band_buckets_of(hashes: pd.Series, bands: int, rows: int, seed: int) -> pd.Series:
-    """Band bucket keys of each document's MinHash signature (numpy, one pass per document).
+def sketch_texts(texts: pd.Series, k: int, bands: int, rows: int, seed: int) -> pd.DataFrame:
+    """Per text: sorted distinct k-word shingles, a digest of that set, and MinHash band keys.
 
-    Hash j of a shingle hash x is (a_j * x + b_j) mod (2^31 - 1) on its low 31
-    bits, with (a_j, b_j) drawn from ``seed``; a band's key hashes its ``rows``
-    minima together.
+    Words come from lower-casing and splitting on white space. Shingles are
+    hashed once (xxh64); hash j of a shingle hash x is (a_j * x + b_j) mod
+    (2^31 - 1) on its low 31 bits, with (a_j, b_j) drawn from ``seed``; a
+    band's key mixes its ``rows`` minima. Texts with fewer than ``k`` words get
+    an empty set and no keys.
     """
+    import hashlib
+
+    import xxhash
+
     rng = np.random.default_rng(seed)
     n = bands * rows
     a = rng.integers(1, _PRIME, size=n, dtype=np.uint64)
     b = rng.integers(0, _PRIME, size=n, dtype=np.uint64)
     mix = rng.integers(1, _PRIME, size=rows, dtype=np.uint64)
-    out = []
-    for h in hashes:
-        x = (np.asarray(h, dtype=np.int64).astype(np.uint64) & np.uint64(_PRIME))[:, None]
+    out_sh, out_key, out_buckets = [], [], []
+    for text in texts:
+        words = [] if text is None else text.lower().split()
+        grams = sorted({" ".join(words[i:i + k]) for i in range(len(words) - k + 1)}) if len(words) >= k else []
+        if not grams:
+            out_sh.append([])
+            out_key.append(None)
+            out_buckets.append([])
+            continue
+        x = np.fromiter((xxhash.xxh64_intdigest(g, seed) for g in grams), dtype=np.uint64, count=len(grams))
+        x = (x & np.uint64(_PRIME))[:, None]
         sig = ((x * a[None, :] + b[None, :]) % np.uint64(_PRIME)).min(axis=0).reshape(bands, rows)
         keys = (sig * mix[None, :]).sum(axis=1) + np.arange(bands, dtype=np.uint64) * np.uint64(_PRIME)
-        out.append(keys.astype(np.int64))
-    return pd.Series(out)
+        out_sh.append(grams)
+        out_key.append(hashlib.sha256("\n".join(grams).encode()).hexdigest())
+        out_buckets.append(keys.astype(np.int64).tolist())
+    return pd.DataFrame({"sh": out_sh, "set_key": out_key, "buckets": out_buckets})
 
 
-def band_buckets(shingle_set: Column, bands: int, rows: int, seed: int) -> Column:
-    """Array of ``bands`` bucket keys per shingle set (Arrow-batched pandas UDF)."""
-    hashed = F.transform(shingle_set, lambda s: F.xxhash64(F.lit(seed), s))
+def sketch(text: Column, k: int, bands: int, rows: int, seed: int) -> Column:
+    """Shingle set, set digest and band keys of a text column (Arrow-batched pandas UDF)."""
 
-    @F.pandas_udf(ArrayType(LongType()))
-    def buckets(h: pd.Series) -> pd.Series:
-        return band_buckets_of(h, bands, rows, seed)
+    @F.pandas_udf(SKETCH)
+    def run(texts: pd.Series) -> pd.DataFrame:
+        return sketch_texts(texts, k, bands, rows, seed)
 
-    return buckets(hashed)
+    return run(text)
 
 
 def jaccard(a: Column, b: Column) -> Column:
@@ -76,21 +83,23 @@ def near_duplicate_pairs(
 ) -> DataFrame:
     """Pairs ``a_id < b_id`` of documents with shingle Jaccard similarity >= threshold.
 
-    ``docs`` has ``id`` and ``words`` (array of strings). Documents with fewer
-    than ``k`` words are skipped. Similarities are exact for listed pairs.
+    ``docs`` has ``id`` and ``text``. Documents with fewer than ``k`` words are
+    skipped. Similarities are exact (on the shingle strings) for listed pairs.
+    Samples sharing a band bucket are joined on the bucket; a hot bucket is
+    split across tasks by adaptive skew-join handling.
     """
-    sets = docs.select("id", shingles(F.col("words"), k).alias("sh")).where(F.size("sh") > 0)
-    sets = sets.withColumn("set_key", F.sha2(F.to_json(F.array_sort("sh")), 256))
-    # Shingle sets feed four branches below; store them once in the checkpoint folder.
+    ship_package(docs.sparkSession)
     checkpoint_root(docs.sparkSession)
+    sketched = docs.select("id", sketch(F.col("text"), k, bands, rows, seed).alias("s"))
+    sets = sketched.select("id", "s.sh", "s.set_key", "s.buckets").where(F.size("sh") > 0)
+    # Shingle sets feed four branches below; store them once in the checkpoint folder.
     sets = sets.checkpoint(eager=True)
     reps = sets.groupBy("set_key").agg(F.min("id").alias("rep"))
     member = sets.select("id", "set_key").join(reps, "set_key")
     rep_sets = sets.join(reps, (sets.set_key == reps.set_key) & (sets.id == reps.rep), "left_semi").select(
-        F.col("id").alias("rep"), "sh"
+        F.col("id").alias("rep"), "sh", "buckets"
     )
-    ship_package(docs.sparkSession)
-    keyed = rep_sets.select("rep", F.posexplode(band_buckets(F.col("sh"), bands, rows, seed)).alias("band", "bucket"))
+    keyed = rep_sets.select("rep", F.posexplode("buckets").alias("band", "bucket"))
     left = keyed.select(F.col("rep").alias("ra"), "band", "bucket")
     right = keyed.select(F.col("rep").alias("rb"), "band", "bucket")
     candidates = left.join(right, ["band", "bucket"]).where(F.col("ra") < F.col("rb")).select("ra", "rb").distinct()

@@ -17,7 +17,7 @@ from alignkit.functions.messages import (
     normalize_roles,
     render_chat,
 )
-from alignkit.functions.text import SPACE_RUN_PATTERN, code_points, ellipsize, normalize_text, unicode_strip
+from alignkit.functions.text import code_points, ellipsize, normalize_text
 from alignkit.operators.graph import connected_components
 from alignkit.operators.numbering import dense_row_numbers
 from alignkit.session import checkpoint_root, scratch_path
@@ -263,11 +263,10 @@ def conversation_clusters(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def assistant_words(messages: Column) -> Column:
-    """Words of all assistant contents joined by one space, lower-cased."""
+def assistant_text(messages: Column) -> Column:
+    """All assistant contents joined by one space (null contents skipped)."""
     texts = F.transform(F.filter(messages, lambda m: norm_role(m["role"]) == "assistant"), lambda m: m["content"])
-    text = unicode_strip(F.lower(F.array_join(texts, " ")))
-    return F.when(F.length(text) > 0, F.split(text, SPACE_RUN_PATTERN)).otherwise(F.array().cast("array<string>"))
+    return F.array_join(texts, " ")
 
 
 def near_duplicate_conversations(
@@ -276,7 +275,7 @@ def near_duplicate_conversations(
     """Pairs of samples whose assistant text has shingle Jaccard similarity >= threshold.
 
     MinHash signatures (bands x rows hash functions over 5-word shingles) are
-    computed inside the JVM; samples sharing any band bucket become candidate
+    computed in Arrow batches; samples sharing any band bucket become candidate
     pairs and their similarity is computed exactly. With 20 bands of 5 rows a
     pair at similarity 0.9 is found with probability above 0.9999. Exact
     copies are first folded to one representative per shingle set, so a large
@@ -284,8 +283,8 @@ def near_duplicate_conversations(
     """
     from alignkit.operators.similarity import near_duplicate_pairs
 
-    s = Tables(spark, root).distinct("chat_samples")
-    docs = s.select(F.col("sample_id").alias("id"), assistant_words(F.col("messages")).alias("words"))
+    s = distinct_samples(Tables(spark, root).chat_samples, assistant_text(F.col("messages")).alias("text"))
+    docs = s.select(F.col("sample_id").alias("id"), "text")
     return near_duplicate_pairs(docs, threshold=threshold, bands=bands, rows=rows, seed=seed).select(
         "a_id", "b_id", "similarity"
     )

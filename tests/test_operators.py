@@ -117,7 +117,7 @@ def test_near_duplicates_recall_and_precision(spark):
         docs.append((100 + i, " ".join(words)))  # one word changed: similarity near 0.9
         docs.append((200 + i, text))  # exact copy
     docs.append((999, "too short"))
-    df = spark.createDataFrame(docs, "id long, text string").select("id", F.split("text", " ").alias("words"))
+    df = spark.createDataFrame(docs, "id long, text string")
 
     def shingles(t):
         w = t.split()
