@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from alignkit.functions.messages import PLAIN_TEMPLATE, build_prompt, render_chat
 from alignkit.functions.rewards import exact_match_reward
 from alignkit.operators import inference as inf
+from alignkit.operators.joins import broadcast_if_small
 from alignkit.operators.numbering import dense_row_numbers
 from alignkit.operators.rollouts import distinct_rollouts, problem_labels
 from alignkit.plans.math import MATH_SYSTEM_PROMPT
@@ -92,7 +93,7 @@ def generate_responses(spark: SparkSession, root: str, model: Callable[[], objec
 
     Prompts are paired with runs by an equi-join on stage (probes for every
     stage, test problems for online runs); each row carries its run's cap.
-    The run table is broadcast: it has one row per training run.
+    The run table (one row per training run) is broadcast after a size check.
     """
     t = Tables(spark, root)
     tok = tokenizer or inf.default_tokenizer()
@@ -103,7 +104,7 @@ def generate_responses(spark: SparkSession, root: str, model: Callable[[], objec
     tests = math_prompt_texts(t, "test").select(F.lit("math_test").alias("kind"), F.col("problem_id").alias("item_id"),
                                                 "prompt_text", F.lit("grpo").alias("stage"))
     items = probes.unionByName(tests)
-    pairs = items.join(F.broadcast(caps), "stage")
+    pairs = items.join(broadcast_if_small(caps), "stage")
     out = inf.generate(pairs.select("run_id", "kind", "item_id", "prompt_text", "max_new_tokens"),
                        "prompt_text", model, tok, "max_new_tokens")
     return out.select("run_id", "kind", "item_id", "response", "n_new_tokens", "max_new_tokens")
@@ -122,9 +123,9 @@ def sample_completions(spark: SparkSession, root: str, model: Callable[[], objec
     # Tokenize each prompt once, before it fans out to runs and samples.
     prompts = inf.tokenize(math_prompt_texts(t, "train"), "prompt_text", tok, out="prompt_ids")
     prompts = prompts.select("problem_id", "prompt_ids", F.lit("grpo").alias("stage"))
-    # One row per online run: broadcast, then each prompt meets every run of its stage.
+    # One row per online run and slot: broadcast when small, then each prompt meets every run of its stage.
     slots = caps.select("stage", "run_id", "max_new_tokens", F.explode("_slots").alias("sample_idx"))
-    grid = prompts.join(F.broadcast(slots), "stage")
+    grid = prompts.join(broadcast_if_small(slots), "stage")
     grid = grid.withColumn("seed", F.xxhash64(F.lit(seed), "run_id", "problem_id", "sample_idx"))
     out = inf.generate(grid.select("run_id", "problem_id", "sample_idx", "seed", "prompt_ids", "max_new_tokens"),
                        "prompt_ids", model, tok, "max_new_tokens", seed_col="seed", prompt_is_ids=True)
