@@ -109,6 +109,17 @@ def shift_labels(ids: Column) -> tuple[Column, Column]:
 
 # ---------------------------------------------------------------- model jobs
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least ``min_partitions`` tasks before per-row model work.
+
+    A small prompt file is one task; model calls cost far more than a shuffle
+    of their inputs. Defaults to the cluster's default parallelism. Round-robin
+    repartitioning sorts rows first, so a retried task gets the same rows.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= target else df.repartition(target)
+
+
 GENERATED = [
     StructField("new_ids", ArrayType(IntegerType())),
     StructField("response", StringType()),
@@ -139,7 +150,7 @@ def generate(
     cap = F.lit(max_new_tokens) if isinstance(max_new_tokens, int) else F.col(max_new_tokens) if isinstance(
         max_new_tokens, str) else max_new_tokens
     seed = F.col(seed_col).cast("long") if seed_col else F.lit(None).cast("long")
-    staged = df.withColumn("_cap", cap.cast("int")).withColumn("_seed", seed)
+    staged = spread(df.withColumn("_cap", cap.cast("int")).withColumn("_seed", seed))
     schema = StructType([*staged.schema.fields, *GENERATED])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -174,7 +185,7 @@ def score_tokens(
     """Per-token log-probabilities of each sequence from ``start`` on, as ``out`` (array<double>)."""
     ship_package(df.sparkSession)
     start = F.lit(start_col) if isinstance(start_col, int) else start_col
-    staged = df.withColumn("_start", start.cast("int"))
+    staged = spread(df.withColumn("_start", start.cast("int")))
     schema = StructType([*staged.schema.fields, StructField(out, ArrayType(DoubleType()))])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
