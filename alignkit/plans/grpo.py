@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from alignkit.functions.rewards import all_boxes
+from alignkit.functions.rewards import all_boxes, boxed, ground_truth
 from alignkit.functions.text import code_points, unicode_strip
 from alignkit.operators import rollouts as ops
 from alignkit.operators.rollouts import (
@@ -70,25 +70,28 @@ def pass_at_k(spark: SparkSession, root: str, ks: tuple[int, ...] = (1, 4)) -> D
 
 
 def majority_vote(spark: SparkSession, root: str) -> DataFrame:
-    """Most frequent non-empty boxed answer per group and whether it is right."""
+    """Most frequent non-empty boxed answer per group and whether it is right.
+
+    One pass: answers are counted per (group, boxed text), then each group
+    keeps its most frequent non-empty answer (ties to the smallest text).
+    """
     t = Tables(spark, root)
     s = scored_rollouts(t.rollouts, t.math_problems)
-    groups = s.groupBy("group_id").agg(
+    tallies = s.groupBy("group_id", "boxed").agg(
+        F.count(F.lit(1)).alias("votes"),
         F.min("run_id").alias("run_id"),
         F.min(F.struct("problem_id", "ground_truth")).alias("_p"),
     )
-    tallies = (
-        s.where(F.col("boxed") != "")
-        .groupBy("group_id", "boxed")
-        .agg(F.count(F.lit(1)).alias("votes"))
-        .groupBy("group_id")
-        .agg(
-            F.min_by("boxed", F.struct((-F.col("votes")).alias("neg"), F.col("boxed"))).alias("vote"),
-            F.max("votes").alias("votes"),
-        )
+    voted = F.col("boxed") != ""
+    groups = tallies.groupBy("group_id").agg(
+        F.min("run_id").alias("run_id"),
+        F.min("_p").alias("_p"),
+        F.min_by(F.when(voted, F.col("boxed")), F.when(voted, F.struct((-F.col("votes")).alias("n"), "boxed"))).alias(
+            "vote"
+        ),
+        F.max(F.when(voted, F.col("votes"))).alias("votes"),
     )
-    out = groups.join(tallies, "group_id", "left")
-    return out.select(
+    return groups.select(
         "group_id", "run_id", F.col("_p.problem_id").alias("problem_id"), "vote",
         F.coalesce(F.col("votes"), F.lit(0)).cast("long").alias("votes"),
         F.coalesce(F.col("vote") == F.col("_p.ground_truth"), F.lit(False)).alias("correct"),
@@ -445,9 +448,9 @@ def reward_by_source(spark: SparkSession, root: str) -> DataFrame:
     problems have no source and are left out.
     """
     t = Tables(spark, root)
-    s = scored_rollouts(t.rollouts, t.math_problems, how="inner")
-    sources = t.math_problems.select("problem_id", "source")
-    per = s.join(sources, "problem_id").groupBy("run_id", "source").agg(
+    labels = t.math_problems.select("problem_id", "source", ground_truth(F.col("answer")).alias("ground_truth"))
+    base = distinct_rollouts(t.rollouts, "run_id", "problem_id", boxed(F.col("completion")).alias("boxed"))
+    per = ops.attach_rewards(base, labels, "inner").groupBy("run_id", "source").agg(
         F.count(F.lit(1)).alias("completions"),
         F.countDistinct("problem_id").alias("problems"),
         F.avg("reward").alias("mean_reward"),
