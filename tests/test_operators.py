@@ -168,3 +168,19 @@ def test_grpo_token_value_examples():
 
     assert value(-1.0, -1.5, -1.5, 1.0) == pytest.approx(1.195739, abs=1e-6)
     assert value(-1.0, -1.5, -1.5, -1.0) == pytest.approx(-1.652982, abs=1e-6)
+
+
+def test_centered_rewards_sum_to_zero_per_group(spark, odd):
+    from alignkit.plans.grpo import group_advantages as advantages_job
+
+    sums = advantages_job(spark, odd).groupBy("group_id").agg(F.sum("centered").alias("s"), F.sum("advantage").alias("a"))
+    assert sums.where((F.abs("s") > 1e-9) | (F.abs("a") > 1e-6)).count() == 0
+
+
+def test_broadcast_check_falls_back_beyond_bound(spark):
+    from alignkit.operators.joins import broadcast_if_small
+
+    big = spark.range(0, 50).withColumnRenamed("id", "k")
+    small = spark.range(0, 5).withColumnRenamed("id", "k")
+    for side in (broadcast_if_small(small, max_rows=10), broadcast_if_small(small, max_rows=2)):
+        assert big.join(side, "k").count() == 5
