@@ -35,20 +35,18 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
             F.col("dst").alias("id"), F.col("component").alias("candidate")
         )
         best = pushed.groupBy("id").agg(F.min("candidate").alias("candidate"))
-        merged = (
-            labels.join(best, "id", "left")
-            .select("id", F.least("component", F.coalesce("candidate", "component")).alias("component"))
+        merged = labels.join(best, "id", "left").select(
+            "id", F.col("component").alias("old"),
+            F.least("component", F.coalesce("candidate", "component")).alias("component"),
         )
         # Shortcut: a vertex takes the label of its label when that is smaller.
         hop = merged.select(F.col("id").alias("component"), F.col("component").alias("hop"))
         merged = merged.join(hop, "component", "left").select(
-            "id", F.least("component", F.coalesce("hop", "component")).alias("component")
+            "id", "old", F.least("component", F.coalesce("hop", "component")).alias("component")
         )
         merged = merged.checkpoint(eager=True)
-        changed = merged.join(labels.withColumnRenamed("component", "old"), "id").where(
-            F.col("component") != F.col("old")
-        ).limit(1).count()
-        labels = merged
+        changed = merged.where(F.col("component") != F.col("old")).limit(1).count()
+        labels = merged.select("id", "component")
         if changed == 0:
             break
     else:
