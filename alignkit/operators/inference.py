@@ -109,15 +109,15 @@ def shift_labels(ids: Column) -> tuple[Column, Column]:
 
 # ---------------------------------------------------------------- model jobs
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows over at least ``min_partitions`` tasks before per-row model work.
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Spread rows over ``partitions`` tasks (default: the cluster's parallelism) before model work.
 
-    A small prompt file is one task; model calls cost far more than a shuffle
-    of their inputs. Defaults to the cluster's default parallelism. Round-robin
-    repartitioning sorts rows first, so a retried task gets the same rows.
+    A small prompt file is one task, and model calls cost far more than a
+    shuffle of their inputs. The decision is made at plan time (no action runs
+    to count partitions). Round-robin repartitioning sorts rows first, so a
+    retried task gets the same rows.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df if df.rdd.getNumPartitions() >= target else df.repartition(target)
+    return df.repartition(partitions or df.sparkSession.sparkContext.defaultParallelism)
 
 
 GENERATED = [
