@@ -83,34 +83,36 @@ def group_advantages(scored: DataFrame, eps: float = 1e-4) -> DataFrame:
     return scored.withColumn("centered", centered).withColumn("advantage", F.col("centered") / (spread + F.lit(eps)))
 
 
-def grpo_token_sums(clip: float) -> dict[str, Column]:
-    """Per-rollout sums that make the clipped objective exact for any advantage.
+def grpo_token_sums(clip: float) -> Column:
+    """Per-rollout sums that make the clipped objective exact for any advantage, in one pass.
 
     For advantage A >= 0, min(ratio*A, clip(ratio)*A) = A * min(ratio, clip(ratio));
     for A < 0 it is A * max(ratio, clip(ratio)). Clipping decides the minimum
-    when ratio > 1+c (A > 0) or ratio < 1-c (A < 0).
+    when ratio > 1+c (A > 0) or ratio < 1-c (A < 0). Returns a struct with
+    ``sum_min_ratio``, ``sum_max_ratio``, ``sum_kl``, ``n_above`` and
+    ``n_below``; select it as one column before reading its fields, so the
+    token arrays are walked once.
     """
-    zipped = F.arrays_zip(
-        F.col("logp").alias("p"), F.col("logp_old").alias("o"), F.col("logp_ref").alias("r")
-    )
     lo, hi = 1.0 - clip, 1.0 + clip
+    ratios = F.transform(
+        F.arrays_zip(F.col("logp").alias("p"), F.col("logp_old").alias("o")),
+        lambda t: F.exp(t["p"].cast("double") - t["o"].cast("double")),
+    )
+    zipped = F.arrays_zip(ratios.alias("r"), F.col("logp").alias("p"), F.col("logp_ref").alias("q"))
+    start = F.struct(
+        F.lit(0.0).alias("sum_min_ratio"), F.lit(0.0).alias("sum_max_ratio"), F.lit(0.0).alias("sum_kl"),
+        F.lit(0).alias("n_above"), F.lit(0).alias("n_below"),
+    )
 
-    def ratio(t: Column) -> Column:
-        return F.exp(t["p"].cast("double") - t["o"].cast("double"))
-
-    def clipped(t: Column) -> Column:
-        return F.least(F.greatest(ratio(t), F.lit(lo)), F.lit(hi))
-
-    def total(fn) -> Column:
-        return F.aggregate(zipped, F.lit(0.0), lambda acc, t: acc + fn(t))
-
-    def count(pred) -> Column:
-        return F.aggregate(zipped, F.lit(0), lambda acc, t: acc + F.when(pred(t), 1).otherwise(0))
-
-    return {
-        "sum_min_ratio": total(lambda t: F.least(ratio(t), clipped(t))),
-        "sum_max_ratio": total(lambda t: F.greatest(ratio(t), clipped(t))),
-        "sum_kl": total(lambda t: token_kl(t["p"].cast("double"), t["r"].cast("double"))),
-        "n_above": count(lambda t: ratio(t) > F.lit(hi)),
-        "n_below": count(lambda t: ratio(t) < F.lit(lo)),
-    }
+    def step(acc: Column, t: Column) -> Column:
+        r = t["r"]
+        clipped = F.least(F.greatest(r, F.lit(lo)), F.lit(hi))
+        return F.struct(
+            (acc["sum_min_ratio"] + F.least(r, clipped)).alias("sum_min_ratio"),
+            (acc["sum_max_ratio"] + F.greatest(r, clipped)).alias("sum_max_ratio"),
+            (acc["sum_kl"] + token_kl(t["p"].cast("double"), t["q"].cast("double"))).alias("sum_kl"),
+            (acc["n_above"] + F.when(r > F.lit(hi), 1).otherwise(0)).alias("n_above"),
+            (acc["n_below"] + F.when(r < F.lit(lo), 1).otherwise(0)).alias("n_below"),
+        )
+
+    return F.aggregate(zipped, start, step)

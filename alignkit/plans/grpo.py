@@ -214,8 +214,10 @@ def grpo_objective(
     t = Tables(spark, root)
     n = token_count()
     usable = (ref_aligned() & (n > 0)).alias("usable")
-    sums = [F.when(ref_aligned() & (n > 0), c).alias(name) for name, c in grpo_token_sums(clip).items()]
-    s = scored_rollouts(t.rollouts, t.math_problems, n.alias("n_tokens"), usable, *sums)
+    sums = F.when(ref_aligned() & (n > 0), grpo_token_sums(clip)).alias("_sums")
+    s = scored_rollouts(t.rollouts, t.math_problems, n.alias("n_tokens"), usable, sums).select(
+        "*", *[F.col(f"_sums.{f}").alias(f) for f in ("sum_min_ratio", "sum_max_ratio", "sum_kl", "n_above", "n_below")]
+    )
     a = ops.group_advantages(s, eps).where(F.col("usable"))
     adv = F.col("advantage")
     ratio_term = F.when(adv >= 0, adv * F.col("sum_min_ratio")).otherwise(adv * F.col("sum_max_ratio"))

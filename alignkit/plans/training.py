@@ -95,13 +95,14 @@ def grpo_train(spark: SparkSession, root: str, policy: Callable[[], object], ref
     adv = ro.group_advantages(scored, eps)
     lp = inf.score_tokens(adv, "token_ids", 0, policy, "logp")
     lp = inf.score_tokens(lp.withColumn("logp_old", F.col("logp")), "token_ids", 0, reference, "logp_ref")
-    sums = ro.grpo_token_sums(clip)
     n = F.size("token_ids")
-    ratio_term = F.when(F.col("advantage") >= 0, F.col("advantage") * sums["sum_min_ratio"]).otherwise(
-        F.col("advantage") * sums["sum_max_ratio"]
-    )
-    per = lp.where(n > 0).select(
-        "run_id", "group_id", ((ratio_term - F.lit(kl_coef) * sums["sum_kl"]) / n).alias("value"), "reward",
+    lp = lp.where(n > 0).select("run_id", "group_id", "advantage", "reward", n.alias("n"),
+                                ro.grpo_token_sums(clip).alias("sums"))
+    adv = F.col("advantage")
+    ratio_term = F.when(adv >= 0, adv * F.col("sums.sum_min_ratio")).otherwise(adv * F.col("sums.sum_max_ratio"))
+    per = lp.select(
+        "run_id", "group_id", ((ratio_term - F.lit(kl_coef) * F.col("sums.sum_kl")) / F.col("n")).alias("value"),
+        "reward",
     )
     groups = per.groupBy("run_id", "group_id").agg(F.avg("value").alias("objective"), F.avg("reward").alias("reward"))
     batches = _batched(groups, "group_id", batch_size)
