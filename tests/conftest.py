@@ -49,4 +49,8 @@ def sf001() -> str:
 
 @pytest.fixture(scope="session")
 def odd() -> str:
-    return str(data_dir() / "odd")
+    """The small copy of the tables full of nulls and repeated keys, beside the scale folders."""
+    path = data_dir() / "odd"
+    if not path.is_dir():
+        pytest.skip(f"no odd-rows copy of the tables in {path.parent}")
+    return str(path)
