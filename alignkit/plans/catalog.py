@@ -33,8 +33,10 @@ JOBS = {
     "late_arrivals": grpo.late_arrivals,
     "pad_batches": grpo.pad_batches,
     "reward_by_source": grpo.reward_by_source,
+    "extract_boxed": grpo.extract_boxed,
     # math problems
     "split_counts": math.split_counts,
+    "extract_ground_truth": math.extract_ground_truth,
     "suspect_labels": math.suspect_labels,
     "take_first": math.take_first,
     "grpo_prompt_set": math.grpo_prompt_set,
@@ -75,6 +77,7 @@ JOBS = {
     "conversation_clusters": sft.conversation_clusters,
     "near_duplicate_conversations": sft.near_duplicate_conversations,
     "chat_split_leakage": sft.chat_split_leakage,
+    "render_plain_chat": sft.render_plain_chat,
     # runs
     "run_lineage": runs.run_lineage,
     "run_report": runs.run_report,

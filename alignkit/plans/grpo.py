@@ -458,3 +458,9 @@ def reward_by_source(spark: SparkSession, root: str) -> DataFrame:
         F.avg("reward").alias("mean_reward"),
     )
     return per
+
+
+def extract_boxed(spark: SparkSession, root: str) -> DataFrame:
+    """Text of the first closed box of every distinct completion ('' when none, null for null text)."""
+    r = distinct_rollouts(Tables(spark, root).rollouts, boxed(F.col("completion")).alias("boxed"))
+    return r.select("rollout_id", "boxed")

@@ -137,3 +137,9 @@ __all__ = [
     "GROUND_TRUTH_PATTERN", "split_counts", "suspect_labels", "take_first", "grpo_prompt_set", "preview_prompts",
     "approx_distinct_questions", "stratified_eval_sample", "eval_contamination", "prompt_set",
 ]
+
+
+def extract_ground_truth(spark: SparkSession, root: str) -> DataFrame:
+    """The label of every math problem's worked answer (null when it has none)."""
+    m = Tables(spark, root).math_problems
+    return m.select("problem_id", "split", ground_truth(F.col("answer")).alias("ground_truth"))

@@ -304,3 +304,15 @@ def chat_split_leakage(spark: SparkSession, root: str) -> DataFrame:
     )
     test = keyed.where(F.col("split") == "test").select(F.col("sample_id").alias("test_sample_id"), "digest")
     return test.join(train, "digest").select("test_sample_id", "train_sample_id", "train_copies")
+
+
+def render_plain_chat(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct chat sample rendered with the plain template, whatever its validity.
+
+    Roles are matched loosely; unknown roles render as empty and null content
+    as empty. Samples with a null message list render as null.
+    """
+    s = distinct_samples(
+        Tables(spark, root).chat_samples, render_chat(F.col("messages"), PLAIN_TEMPLATE, loose_roles=True).alias("text")
+    )
+    return s.select("sample_id", "text")
