@@ -339,17 +339,26 @@ def completion_length_quantiles(spark: SparkSession, root: str, accuracy: int =
     )
 
 
-def heavy_hitter_problems(spark: SparkSession, root: str, threshold: float = 0.01) -> DataFrame:
-    """Problems holding at least ``threshold`` of all distinct rollouts.
+def heavy_hitter_problems(
+    spark: SparkSession, root: str, threshold: float = 0.01, support: float = 0.009
+) -> DataFrame:
+    """Problems holding at least ``threshold`` of all distinct rollouts, counted in bounded memory.
 
-    Counting is a partial (map-side) aggregation, so each task holds one
-    counter per problem it sees and hot problems cost nothing extra; the total
-    is a scalar subquery.
+    A frequent-items sketch (at most 1/``support`` counters per task, merged
+    into one) names every problem above ``support`` of the rollouts, with
+    possible false positives. Only those candidates, at most 1/``support`` of
+    them, are then counted exactly, so no task ever keeps a counter per
+    problem; the listed counts and shares are exact.
     """
     t = Tables(spark, root)
     r = distinct_rollouts(t.rollouts, "problem_id")
-    counts = r.groupBy("problem_id").agg(F.count(F.lit(1)).alias("count_estimate"))
+    sketch = r.stat.freqItems(["problem_id"], support)
+    candidates = sketch.select(F.explode("problem_id_freqItems").alias("problem_id"))
     total = r.agg(F.count(F.lit(1))).scalar()
+    # The candidate list has at most ceil(1 / support) rows.
+    counts = r.join(F.broadcast(candidates), "problem_id").groupBy("problem_id").agg(
+        F.count(F.lit(1)).alias("count_estimate")
+    )
     return (
         counts.withColumn("share_estimate", F.col("count_estimate") / total)
         .where(F.col("share_estimate") >= threshold)
