@@ -24,6 +24,7 @@ PLAIN_TEMPLATE = {
 
 
 def message(role: Column | str, content: Column | str) -> Column:
+    """One message struct ``(role, content)`` from columns or literal text."""
     role_col = F.lit(role) if isinstance(role, str) else role
     content_col = F.lit(content) if isinstance(content, str) else content
     return F.struct(role_col.cast("string").alias("role"), content_col.cast("string").alias("content"))
@@ -105,4 +106,5 @@ def normalize_roles(messages: Column) -> Column:
 
 
 def has_role(messages: Column, role: str) -> Column:
+    """True when some message has the role (compared loosely)."""
     return F.exists(messages, lambda m: norm_role(m["role"]) == F.lit(role))

@@ -20,6 +20,7 @@ def neg_log_sigmoid(x: Column) -> Column:
 def dpo_terms(
     beta: Column, policy_chosen: Column, policy_rejected: Column, ref_chosen: Column, ref_rejected: Column
 ) -> dict[str, Column]:
+    """Implicit rewards, margin, loss and win of a pair from summed log-probabilities."""
     reward_chosen = beta * (policy_chosen - ref_chosen)
     reward_rejected = beta * (policy_rejected - ref_rejected)
     margin = reward_chosen - reward_rejected

@@ -54,6 +54,7 @@ def scored_rollouts(
 
 
 def token_count(arr: str = "token_ids") -> Column:
+    """Number of elements of an array column, 0 for null."""
     return F.coalesce(F.size(F.col(arr)), F.lit(0))
 
 

@@ -75,6 +75,7 @@ def sketch(text: Column, k: int, bands: int, rows: int, seed: int) -> Column:
 
 
 def jaccard(a: Column, b: Column) -> Column:
+    """|A and B| / |A or B| of two arrays holding distinct elements."""
     return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
 
 

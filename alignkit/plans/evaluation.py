@@ -22,6 +22,7 @@ def scored_responses(t: Tables) -> DataFrame:
 
 
 def accuracy_columns(correct, total) -> list:
+    """``accuracy`` (correct / total, null for no rows) and ``pct`` rounded half-even as '37.50%'."""
     accuracy = F.try_divide(correct, total)
     pct = F.concat(F.format_number(F.bround(accuracy * 100, 2), 2), F.lit("%"))
     return [accuracy.alias("accuracy"), pct.alias("pct")]

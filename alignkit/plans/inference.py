@@ -69,6 +69,7 @@ def probe_prompt_texts(t: Tables, with_system: bool = True) -> DataFrame:
 
 
 def math_prompt_texts(t: Tables, split: str, system_prompt: str = MATH_SYSTEM_PROMPT) -> DataFrame:
+    """Problems of a split with their rendered system-plus-user prompt and the assistant cue."""
     m = t.math_problems.where(F.col("split") == F.lit(split))
     prompt = build_prompt(F.col("question"), F.lit(system_prompt))
     return m.select(
@@ -78,6 +79,7 @@ def math_prompt_texts(t: Tables, split: str, system_prompt: str = MATH_SYSTEM_PR
 
 
 def run_caps(t: Tables, stages: tuple[str, ...] | None = None) -> DataFrame:
+    """Runs with their stage, group size and cap on new tokens (the stage default when unset)."""
     runs = t.model_runs
     if stages:
         runs = runs.where(F.col("stage").isin(*stages))

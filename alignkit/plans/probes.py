@@ -67,6 +67,7 @@ def combine_distinct(spark: SparkSession, root: str, suites: Sequence[str] = DEF
 
 
 def probe_prompts(questions: DataFrame) -> DataFrame:
+    """``question_id, prompt`` with the system message only when its text is non-empty."""
     return questions.select("question_id", build_prompt(F.col("question"), F.col("system_prompt")).alias("prompt"))
 
 

@@ -103,6 +103,7 @@ def preview_sft(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
 
 
 def role_chars(role: str) -> Column:
+    """Total code points of the contents of messages with the role (null content counts 0)."""
     return F.aggregate(
         F.coalesce(F.col("messages"), F.array().cast(MESSAGES)),
         F.lit(0).cast("long"),
@@ -155,6 +156,7 @@ def validate_samples(samples: DataFrame) -> DataFrame:
 
 
 def curated(validated: DataFrame) -> DataFrame:
+    """Valid samples with roles normalized and the number of turns."""
     return validated.where(F.col("reason").isNull()).select(
         "sample_id", "split", "source", normalize_roles(F.col("messages")).alias("messages"),
         F.size("messages").cast("int").alias("n_turns"), "ingested_at",

@@ -87,6 +87,7 @@ COPY_KEYS = {
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of one table file in a folder of tables."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
