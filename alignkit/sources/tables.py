@@ -99,8 +99,8 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def read_split(spark: SparkSession, root: str, split: str, table: str = "chat_samples") -> DataFrame:
     """One named split of a table, compared exactly; repeated rows stay as stored.
 
-    The filter on ``split`` reaches the parquet scan. Order is by the table's id;
-    ordering is left to the consumer (``orderBy``) so that the scan stays parallel.
+    The filter on ``split`` reaches the parquet scan. Rows come in no
+    particular order; callers that need the stable id order sort by id.
     """
     return read_table(spark, root, table).where(F.col("split") == F.lit(split))
 
