@@ -84,3 +84,50 @@ def test_near_duplicates_against_all_pairs(spark, request, which):
     for pair, s in got.items():
         assert sim.get(pair, 0.0) >= 0.7
         assert s == pytest.approx(sim[pair])
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_checkpoint_ratings_from_head_to_head(spark, request, which):
+    from alignkit.plans.evaluation import checkpoint_ratings
+
+    root = request.getfixturevalue(which)
+    labels = {}
+    for row in pq.read_table(f"{root}/math_problems.parquet", columns=["problem_id", "answer"]).to_pylist():
+        m = re.search(r"####\s*(-?\d+)", row["answer"]) if row["answer"] is not None else None
+        labels[row["problem_id"]] = m.group(1) if m else None
+    solved: dict = {}
+    seen = set()
+    for row in pq.read_table(f"{root}/eval_responses.parquet").to_pylist():
+        if row["response_id"] in seen or row["phase"] != "after" or row["problem_id"] not in labels:
+            continue
+        seen.add(row["response_id"])
+        box = re.search(r"\\boxed\{([^}\n]*)\}", row["response"]) if row["response"] is not None else None
+        label = labels[row["problem_id"]]
+        ok = label is not None and box is not None and box.group(1) == label
+        key = (row["run_id"], row["problem_id"])
+        solved[key] = solved.get(key, False) or ok
+    by_problem: dict = {}
+    for (run, problem), ok in solved.items():
+        by_problem.setdefault(problem, {})[run] = ok
+    wins: dict = {}
+    for runs in by_problem.values():
+        for a, sa in runs.items():
+            for b, sb in runs.items():
+                if sa and not sb:
+                    wins[(a, b)] = wins.get((a, b), 0) + 1
+    got = {r["run_id"]: r for r in checkpoint_ratings(spark, root).collect()}
+    pairs = {tuple(sorted(k)) for k in wins}
+    players = {p for pair in pairs for p in pair}
+    assert set(got) == players
+    for p in players:
+        assert got[p]["wins"] == sum(v for (a, _), v in wins.items() if a == p)
+        assert got[p]["comparisons"] == sum(v for (a, b), v in wins.items() if p in (a, b))
+        s = {q: got[q]["rating"] for q in players}
+        expected = observed = 0.0
+        for a, b in pairs:
+            if p in (a, b):
+                q = b if p == a else a
+                n = wins.get((p, q), 0) + wins.get((q, p), 0) + 1.0
+                observed += wins.get((p, q), 0) + 0.5
+                expected += n * s[p] / (s[p] + s[q])
+        assert observed == pytest.approx(expected, rel=1e-8)
