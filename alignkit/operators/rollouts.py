@@ -9,7 +9,7 @@ needs them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alignkit.functions.objectives import token_kl
@@ -75,13 +75,21 @@ def group_advantages(scored: DataFrame, eps: float = 1e-4) -> DataFrame:
     """Add ``centered`` and ``advantage``: reward relative to its ``group_id``.
 
     advantage = (reward - mean) / (sample stddev + eps); a group of one, or one
-    with equal rewards, gives 0. Groups are small (one prompt's samples), so a
-    window partitioned by group spreads evenly.
+    with equal rewards, gives 0. Group statistics come from a partial
+    (map-side) aggregation and are joined back on ``group_id``, so even a group
+    holding a large share of the rows is never gathered into one task; a hot
+    key in the join is split by adaptive skew-join handling.
     """
-    g = Window.partitionBy("group_id")
-    centered = F.col("reward") - F.avg("reward").over(g)
-    spread = F.coalesce(F.stddev_samp("reward").over(g), F.lit(0.0))
-    return scored.withColumn("centered", centered).withColumn("advantage", F.col("centered") / (spread + F.lit(eps)))
+    stats = scored.groupBy("group_id").agg(
+        F.avg("reward").alias("_mean"), F.coalesce(F.stddev_samp("reward"), F.lit(0.0)).alias("_sd")
+    )
+    joined = scored.join(stats, "group_id")
+    centered = F.col("reward") - F.col("_mean")
+    return (
+        joined.withColumn("centered", centered)
+        .withColumn("advantage", F.col("centered") / (F.col("_sd") + F.lit(eps)))
+        .drop("_mean", "_sd")
+    )
 
 
 def grpo_token_sums(clip: float) -> Column:
