@@ -43,8 +43,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root and spark.sparkContext.master.startswith("local"):
         import tempfile
 
-        root = tempfile.mkdtemp(prefix="alignkit-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="alignkit-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a shared folder for checkpoints and job tables"
