@@ -75,7 +75,7 @@ def tokenize(df: DataFrame, text_col: str, tokenizer: Callable[[], object], out:
         ids = [e.ids for e in tok.encode_batch(values)]
         return pd.Series([i if t is not None else None for i, t in zip(ids, texts.tolist())])
 
-    return df.withColumn(out, encode(F.col(text_col))).withColumn("n_tokens", F.size(out).cast("int"))
+    return df.withColumn(out, encode(F.col(text_col))).withColumn("n_tokens", F.array_size(out).cast("int"))
 
 
 def decode(ids: Column, tokenizer: Callable[[], object], skip_special_tokens: bool = True) -> Column:
@@ -97,13 +97,13 @@ def decode_after_prompt(
     """Drop the prompt's tokens, decode the rest without special tokens, strip white space."""
     ship_package(df.sparkSession)
     start = (F.lit(prompt_len) if isinstance(prompt_len, int) else prompt_len) + 1
-    rest = F.slice(F.col(ids_col), start, F.greatest(F.size(ids_col) - start + 1, F.lit(0)))
+    rest = F.slice(F.col(ids_col), start, F.greatest(F.array_size(ids_col) - start + 1, F.lit(0)))
     return df.withColumn(out, unicode_strip(decode(rest, tokenizer)))
 
 
 def shift_labels(ids: Column) -> tuple[Column, Column]:
     """Next-token pairs: inputs are ids[0..n-2], labels ids[1..n-1]."""
-    n = F.size(ids)
+    n = F.array_size(ids)
     return F.slice(ids, 1, F.greatest(n - 1, F.lit(0))), F.slice(ids, 2, F.greatest(n - 1, F.lit(0)))
 
 

@@ -55,12 +55,12 @@ def scored_rollouts(
 
 def token_count(arr: str = "token_ids") -> Column:
     """Number of elements of an array column, 0 for null."""
-    return F.coalesce(F.size(F.col(arr)), F.lit(0))
+    return F.coalesce(F.array_size(F.col(arr)), F.lit(0))
 
 
 def ref_aligned() -> Column:
     """True when ``logp_ref`` has one element per token."""
-    return F.col("logp_ref").isNotNull() & (F.size("logp_ref") == F.size("token_ids"))
+    return F.col("logp_ref").isNotNull() & (F.array_size("logp_ref") == F.array_size("token_ids"))
 
 
 def kl_sum() -> Column:

@@ -76,7 +76,7 @@ def sketch(text: Column, k: int, bands: int, rows: int, seed: int) -> Column:
 
 def jaccard(a: Column, b: Column) -> Column:
     """|A and B| / |A or B| of two arrays holding distinct elements."""
-    return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
+    return F.array_size(F.array_intersect(a, b)) / F.array_size(F.array_union(a, b))
 
 
 def near_duplicate_pairs(
@@ -92,7 +92,7 @@ def near_duplicate_pairs(
     ship_package(docs.sparkSession)
     checkpoint_root(docs.sparkSession)
     sketched = docs.select("id", sketch(F.col("text"), k, bands, rows, seed).alias("s"))
-    sets = sketched.select("id", "s.sh", "s.set_key", "s.buckets").where(F.size("sh") > 0)
+    sets = sketched.select("id", "s.sh", "s.set_key", "s.buckets").where(F.array_size("sh") > 0)
     # Shingle sets feed four branches below; store them once in the checkpoint folder.
     sets = sets.checkpoint(eager=True)
     reps = sets.groupBy("set_key").agg(F.min("id").alias("rep"))

@@ -116,15 +116,15 @@ def common_prefix_length(a, b):
     """Length of the longest common leading run of equal messages (null-safe)."""
     same = F.zip_with(a, b, lambda x, y: x.eqNullSafe(y))
     first_diff = F.array_position(F.concat(same, F.array(F.lit(False))), F.lit(False))
-    return F.least(first_diff - 1, F.size(a), F.size(b)).cast("int")
+    return F.least(first_diff - 1, F.array_size(a), F.array_size(b)).cast("int")
 
 
 def split_pairs(pairs: DataFrame) -> DataFrame:
     """Shared prompt and the two continuations of each pair, with a status."""
     n = common_prefix_length(F.col("chosen"), F.col("rejected"))
     missing = F.col("chosen").isNull() | F.col("rejected").isNull()
-    chosen_rest = F.slice(F.col("chosen"), n + 1, F.greatest(F.size("chosen") - n, F.lit(0)))
-    rejected_rest = F.slice(F.col("rejected"), n + 1, F.greatest(F.size("rejected") - n, F.lit(0)))
+    chosen_rest = F.slice(F.col("chosen"), n + 1, F.greatest(F.array_size("chosen") - n, F.lit(0)))
+    rejected_rest = F.slice(F.col("rejected"), n + 1, F.greatest(F.array_size("rejected") - n, F.lit(0)))
     base = pairs.select(
         "pair_id", "split", missing.alias("_missing"),
         F.when(~missing, F.slice(F.col("chosen"), 1, n)).alias("prompt"),
@@ -137,7 +137,7 @@ def split_pairs(pairs: DataFrame) -> DataFrame:
         F.when(F.col("_missing"), "missing_side")
         .when(F.col("_identical"), "identical")
         .when(F.col("n_prompt") == 0, "no_prompt")
-        .when((F.size("chosen") == 0) | (F.size("rejected") == 0), "empty_continuation")
+        .when((F.array_size("chosen") == 0) | (F.array_size("rejected") == 0), "empty_continuation")
         .otherwise("ok")
     )
     return base.select("pair_id", "split", "prompt", "chosen", "rejected", "n_prompt", status.alias("status"))

@@ -113,7 +113,7 @@ def role_chars(role: str) -> Column:
 
 def conversation_stats(spark: SparkSession, root: str) -> DataFrame:
     """Profile of the chat samples per source and split."""
-    n = F.coalesce(F.size("messages"), F.lit(0))
+    n = F.coalesce(F.array_size("messages"), F.lit(0))
     per = distinct_samples(
         Tables(spark, root).chat_samples,
         "source", "split", n.alias("n"),
@@ -141,7 +141,7 @@ def invalid_reason(messages: Column) -> Column:
     known = F.array(*[F.lit(r) for r in KNOWN_ROLES])
     return (
         F.when(messages.isNull(), "null_messages")
-        .when(F.size(messages) == 0, "empty_messages")
+        .when(F.array_size(messages) == 0, "empty_messages")
         .when(F.exists(messages, lambda m: ~F.coalesce(F.array_contains(known, norm_role(m["role"])), F.lit(False))),
               "unknown_role")
         .when(F.exists(messages, lambda m: m["content"].isNull()), "null_content")
@@ -159,7 +159,7 @@ def curated(validated: DataFrame) -> DataFrame:
     """Valid samples with roles normalized and the number of turns."""
     return validated.where(F.col("reason").isNull()).select(
         "sample_id", "split", "source", normalize_roles(F.col("messages")).alias("messages"),
-        F.size("messages").cast("int").alias("n_turns"), "ingested_at",
+        F.array_size("messages").cast("int").alias("n_turns"), "ingested_at",
     )
 
 
@@ -226,7 +226,7 @@ def duplicate_conversations(spark: SparkSession, root: str) -> DataFrame:
     aggregation (one row per digest), so a group holding a third of all rows
     costs one counter per task, and joining it back is split by skew handling.
     """
-    s = Tables(spark, root).chat_samples.where(F.size("messages") > 0)
+    s = Tables(spark, root).chat_samples.where(F.array_size("messages") > 0)
     # Ids and digests are small; store them once instead of hashing every conversation twice.
     checkpoint_root(spark)
     keyed = distinct_samples(s, conversation_digest(F.col("messages")).alias("digest")).checkpoint(eager=True)
@@ -299,7 +299,7 @@ def chat_split_leakage(spark: SparkSession, root: str) -> DataFrame:
     smallest such train id; no sample pairs are formed, so a conversation
     repeated many times costs one aggregate row.
     """
-    s = Tables(spark, root).chat_samples.where(F.size("messages") > 0)
+    s = Tables(spark, root).chat_samples.where(F.array_size("messages") > 0)
     keyed = distinct_samples(s, "split", conversation_digest(F.col("messages")).alias("digest"))
     train = keyed.where(F.col("split") == "train").groupBy("digest").agg(
         F.count(F.lit(1)).alias("train_copies"), F.min("sample_id").alias("train_sample_id")

@@ -41,7 +41,7 @@ def sft_train(spark: SparkSession, root: str, model: Callable[[], object],
     # Every token after the first is predicted from the ones before it.
     scored = inf.score_tokens(batches, "token_ids", 1, model, "logp")
     per = scored.select(
-        "batch", F.size("logp").alias("n"), F.aggregate("logp", F.lit(0.0), lambda a, x: a + x).alias("s")
+        "batch", F.array_size("logp").alias("n"), F.aggregate("logp", F.lit(0.0), lambda a, x: a + x).alias("s")
     )
     return per.groupBy("batch").agg(
         F.count(F.lit(1)).alias("samples"), F.sum("n").cast("long").alias("tokens"),
@@ -95,7 +95,7 @@ def grpo_train(spark: SparkSession, root: str, policy: Callable[[], object], ref
     adv = ro.group_advantages(scored, eps)
     lp = inf.score_tokens(adv, "token_ids", 0, policy, "logp")
     lp = inf.score_tokens(lp.withColumn("logp_old", F.col("logp")), "token_ids", 0, reference, "logp_ref")
-    n = F.size("token_ids")
+    n = F.array_size("token_ids")
     lp = lp.where(n > 0).select("run_id", "group_id", "advantage", "reward", n.alias("n"),
                                 ro.grpo_token_sums(clip).alias("sums"))
     adv = F.col("advantage")

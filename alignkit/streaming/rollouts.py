@@ -144,15 +144,15 @@ def reward_stream_by_step(spark: SparkSession, root: str) -> DataFrame:
 
 def rollout_problems() -> Column:
     """Why a rollout row is not stored, or null when its token arrays agree."""
-    n = F.size("token_ids")
+    n = F.array_size("token_ids")
 
     def bad(arr: str) -> Column:
         return F.exists(arr, lambda x: x.isNull() | F.isnan(x) | (x > 0))
 
     return (
-        F.when(F.col("logp").isNull() | (F.size("logp") != n), "logp_length")
-        .when(F.col("logp_old").isNull() | (F.size("logp_old") != n), "logp_old_length")
-        .when(F.col("logp_ref").isNotNull() & (F.size("logp_ref") != n), "logp_ref_length")
+        F.when(F.col("logp").isNull() | (F.array_size("logp") != n), "logp_length")
+        .when(F.col("logp_old").isNull() | (F.array_size("logp_old") != n), "logp_old_length")
+        .when(F.col("logp_ref").isNotNull() & (F.array_size("logp_ref") != n), "logp_ref_length")
         .when(bad("logp") | bad("logp_old"), "bad_logprob")
         .when(F.col("logp_ref").isNotNull() & bad("logp_ref"), "bad_logprob")
     )
@@ -180,7 +180,7 @@ def run_rollout_upsert(
     stream = rollout_stream(spark, source, max_files_per_trigger).withColumn("reason", rollout_problems())
     valid = stream.where(F.col("reason").isNull()).dropDuplicates(["rollout_id"]).select(
         "rollout_id", "group_id", "run_id", "step", "problem_id", "sample_idx",
-        F.size("token_ids").cast("int").alias("n_tokens"), "finish_reason",
+        F.array_size("token_ids").cast("int").alias("n_tokens"), "finish_reason",
         F.col("logp_ref").isNotNull().alias("has_ref"), "generated_at", "logged_at",
     )
     invalid = stream.where(F.col("reason").isNotNull()).select("rollout_id", "reason", "logged_at").dropDuplicates(
