@@ -125,8 +125,9 @@ def run_reports(t: Tables, detail_path: str) -> DataFrame:
 
 
 def write_run_reports(reports: DataFrame, eval_detail: DataFrame, path: str) -> None:
-    """Write report documents by run, and evaluation detail rows as a table by run and phase."""
-    reports.write.mode("errorifexists").partitionBy("run_id").parquet(f"{path}/reports")
+    """Write each run's report as a JSON document in its own folder (``reports/run_id=<id>``),
+    and evaluation detail rows as a table by run and phase."""
+    reports.select("run_id", "report").write.mode("errorifexists").partitionBy("run_id").text(f"{path}/reports")
     eval_detail.write.mode("errorifexists").partitionBy("run_id", "phase").parquet(f"{path}/eval_detail")
 
 
@@ -138,4 +139,5 @@ def run_report(spark: SparkSession, root: str) -> DataFrame:
     )
     path = scratch_path(spark, "run_reports")
     write_run_reports(run_reports(t, f"{path}/eval_detail"), detail, path)
-    return spark.read.parquet(f"{path}/reports").select("run_id", "stage", "report")
+    written = spark.read.text(f"{path}/reports").select("run_id", F.col("value").alias("report"))
+    return written.join(t.model_runs.select("run_id", "stage"), "run_id").select("run_id", "stage", "report")
