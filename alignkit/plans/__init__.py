@@ -1,0 +1 @@
+"""Runnable jobs: functions of ``(spark, tables_dir)`` returning a DataFrame, grouped by training stage."""

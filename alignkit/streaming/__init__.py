@@ -1,0 +1 @@
+"""Structured Streaming jobs over rollouts as they arrive."""
