@@ -431,20 +431,27 @@ def late_arrivals(spark: SparkSession, root: str, late_after_s: float = 3600.0)
 
 
 def pad_batches(spark: SparkSession, root: str, batch_size: int = 8, pad_id: int = 50256) -> DataFrame:
-    """Pad each batch of rollouts (in rollout_id order) to its longest token sequence, with a mask."""
+    """Pad each batch of rollouts (in rollout_id order) to its longest token sequence, with a mask.
+
+    Numbering and batch widths are computed on light ``(rollout_id, length)``
+    rows; the token arrays cross a single shuffle (their de-duplication on
+    ``rollout_id``), whose partitioning the final join on ``rollout_id`` reuses.
+    """
     from alignkit.operators.numbering import dense_row_numbers
 
     t = Tables(spark, root)
-    r = distinct_rollouts(t.rollouts, "token_ids")
-    numbered = dense_row_numbers(r, ["rollout_id"]).withColumn(
+    lengths = distinct_rollouts(t.rollouts, token_count().alias("n"))
+    numbered = dense_row_numbers(lengths, ["rollout_id"]).withColumn(
         "batch", F.floor(F.col("row_number") / batch_size).cast("long")
     )
-    n = token_count()
     # Batches hold batch_size rows, so a window per batch spreads evenly over tasks.
-    width = F.max(n).over(Window.partitionBy("batch")).cast("int")
-    sized = numbered.select("rollout_id", "batch", "token_ids", n.alias("n"), width.alias("width"))
+    sized = numbered.select(
+        "rollout_id", "batch", "n", F.max("n").over(Window.partitionBy("batch")).cast("int").alias("width")
+    )
+    tokens = distinct_rollouts(t.rollouts, "token_ids")
+    joined = tokens.join(sized, "rollout_id")
     pad = (F.col("width") - F.col("n")).cast("int")
-    return sized.select(
+    return joined.select(
         "rollout_id", "batch", "width",
         F.concat(F.coalesce("token_ids", F.array().cast("array<int>")), F.array_repeat(F.lit(pad_id), pad)).alias("input_ids"),
         F.concat(F.array_repeat(F.lit(1), F.col("n").cast("int")), F.array_repeat(F.lit(0), pad)).alias("mask"),
