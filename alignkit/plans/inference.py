@@ -20,6 +20,7 @@ from alignkit.operators.numbering import dense_row_numbers
 from alignkit.operators.rollouts import distinct_rollouts, problem_labels
 from alignkit.plans.math import MATH_SYSTEM_PROMPT
 from alignkit.plans.sft import training_texts
+from alignkit.session import checkpoint_root
 from alignkit.sources.tables import Tables
 
 # Caps on new tokens per stage when a run does not name its own.
@@ -202,7 +203,9 @@ def evaluate_model(spark: SparkSession, root: str, model: Callable[[], object],
     """Greedy answers to the test problems, scored, with the overall accuracy on every row."""
     t = Tables(spark, root)
     p = math_prompt_texts(t, "test").join(problem_labels(t.math_problems), "problem_id")
-    out = inf.generate(p, "prompt_text", model, tokenizer or inf.default_tokenizer(), max_new_tokens)
+    # Answers are used twice (rows and overall accuracy): store them once instead of generating twice.
+    checkpoint_root(spark)
+    out = inf.generate(p, "prompt_text", model, tokenizer or inf.default_tokenizer(), max_new_tokens).checkpoint()
     scored = out.select("problem_id", "question", "response", "ground_truth",
                         exact_match_reward(F.col("response"), F.col("ground_truth")).alias("reward"))
     return scored.withColumn("accuracy", scored.agg(F.avg("reward")).scalar())

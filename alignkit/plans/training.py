@@ -22,6 +22,7 @@ from alignkit.operators import rollouts as ro
 from alignkit.operators.numbering import dense_row_numbers
 from alignkit.plans.inference import pair_sequences, sample_completions
 from alignkit.plans.sft import training_texts
+from alignkit.session import checkpoint_root
 from alignkit.sources.tables import Tables
 
 BATCH_SIZE = 8
@@ -86,7 +87,9 @@ def grpo_train(spark: SparkSession, root: str, policy: Callable[[], object], ref
     trainer's first update ascends.
     """
     t = Tables(spark, root)
-    samples = sample_completions(spark, root, policy, tokenizer)
+    # Samples feed both the group statistics and the rows; store them so the policy samples once.
+    checkpoint_root(spark)
+    samples = sample_completions(spark, root, policy, tokenizer).checkpoint()
     labels = ro.problem_labels(t.math_problems)
     keyed = samples.withColumn("group_id", F.xxhash64("run_id", "problem_id")).withColumn(
         "rollout_id", F.xxhash64("run_id", "problem_id", "sample_idx")
