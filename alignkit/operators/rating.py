@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alignkit.operators.graph import connected_components
-from alignkit.session import ship_package
+from alignkit.session import checkpoint_root, ship_package
 
 RATING_SCHEMA = "player long, wins long, comparisons long, rating double"
 
@@ -63,6 +63,9 @@ def bradley_terry(
     a geometric mean of 1 within each connected component.
     """
     ship_package(pairs.sparkSession)
+    checkpoint_root(pairs.sparkSession)
+    # The pair table feeds three branches; store it once (one row per compared pair).
+    pairs = pairs.checkpoint(eager=True)
     vertices = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id")))
     comps = connected_components(vertices, pairs.select(F.col("a").alias("src"), F.col("b").alias("dst")))
     tagged = pairs.join(comps.select(F.col("id").alias("a"), "component"), "a")
