@@ -19,11 +19,10 @@ from alignkit.functions import (
     render_chat,
     unicode_strip,
 )
-from alignkit.functions.messages import first_content, wrap_completion, completion_text
+from alignkit.functions.messages import completion_text, first_content, wrap_completion
 from alignkit.sources.tables import MESSAGES
 
 PY_LABEL = re.compile(r"####\s*(-?\d+)")
-PY_BOX = re.compile(r"\\boxed\{(.*?)\}")
 
 
 def one(spark, expr, value, dtype="string"):
@@ -126,3 +125,21 @@ def test_properties_match_python(spark, values):
         # The first box that closes before a line feed.
         box = re.search(r"\\boxed\{([^}\n]*)\}", r["x"])
         assert r["b"] == (box.group(1) if box else "")
+
+
+# Made-up text: letters, digits, emoji and white space of many kinds.
+FREE_TEXT = st.text(
+    alphabet=st.sampled_from(list("aZéß日\U0001f600 \t\n\r  　\x1c\x1f.")), max_size=120
+)
+
+
+@settings(max_examples=40, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(FREE_TEXT, min_size=1, max_size=20))
+def test_ellipsize_and_normalize_match_python(spark, values):
+    from alignkit.functions.text import normalize_text
+
+    df = spark.createDataFrame([(v,) for v in values], "x string")
+    rows = df.select("x", ellipsize(F.col("x"), 80).alias("e"), normalize_text(F.col("x")).alias("n")).collect()
+    for r in rows:
+        assert r["e"] == r["x"][:80] + "..."
+        assert r["n"] == " ".join(r["x"].split()).lower()
