@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -24,9 +24,12 @@ class ChangelogSink:
 
 
 def read_latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The current table of a change log: the row of the latest batch for each key."""
+    """The current table of a change log: the row of the latest batch for each key.
+
+    A partial aggregation keeps one candidate row per key and task, so a key
+    updated in many micro-batches is never gathered into one task.
+    """
     log = spark.read.parquet(path)
-    latest = F.max("batch_id").over(Window.partitionBy(*keys))
-    return log.withColumn("_latest", latest).where(F.col("batch_id") == F.col("_latest")).drop(
-        "_latest", "batch_id"
-    ).dropDuplicates(list(keys))
+    values = [c for c in log.columns if c not in set(keys) and c != "batch_id"]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
