@@ -18,6 +18,8 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 from alignkit.session import checkpoint_root, ship_package
 
 _PRIME = (1 << 31) - 1
+# Shingles hashed per step when computing MinHash minima (bounds worker memory).
+_CHUNK = 65_536
 
 
 SKETCH = StructType([
@@ -55,8 +57,13 @@ def sketch_texts(texts: pd.Series, k: int, bands: int, rows: int, seed: int) ->
             out_buckets.append([])
             continue
         x = np.fromiter((xxhash.xxh64_intdigest(g, seed) for g in grams), dtype=np.uint64, count=len(grams))
-        x = (x & np.uint64(_PRIME))[:, None]
-        sig = ((x * a[None, :] + b[None, :]) % np.uint64(_PRIME)).min(axis=0).reshape(bands, rows)
+        x = x & np.uint64(_PRIME)
+        # Minima over fixed-size chunks, so a very long text never builds one huge matrix.
+        sig = np.full(n, np.uint64(_PRIME), dtype=np.uint64)
+        for lo in range(0, len(x), _CHUNK):
+            part = x[lo:lo + _CHUNK, None]
+            sig = np.minimum(sig, ((part * a[None, :] + b[None, :]) % np.uint64(_PRIME)).min(axis=0))
+        sig = sig.reshape(bands, rows)
         keys = (sig * mix[None, :]).sum(axis=1) + np.arange(bands, dtype=np.uint64) * np.uint64(_PRIME)
         out_sh.append(grams)
         out_key.append(hashlib.sha256("\n".join(grams).encode()).hexdigest())
