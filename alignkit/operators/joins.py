@@ -18,3 +18,14 @@ def broadcast_if_small(small: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_R
     """
     fits = small.limit(max_rows + 1).count() <= max_rows
     return F.broadcast(small) if fits else small
+
+
+def first_distinct(df: DataFrame, key: str, n: int) -> DataFrame:
+    """Rows for the ``n`` smallest distinct ``key`` values, one row per key.
+
+    Rows sharing a key must be copies. Only key values cross the shuffle that
+    finds the smallest ones; the chosen keys (at most ``n``) are broadcast back,
+    so the wide rows of the rest of the table are never shuffled.
+    """
+    keys = df.select(key).distinct().orderBy(key).limit(n)
+    return df.join(F.broadcast(keys), key).dropDuplicates([key])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from alignkit.functions.messages import first_content, message
 from alignkit.functions.objectives import dpo_terms
 from alignkit.functions.text import ellipsize
+from alignkit.operators.joins import first_distinct
 from alignkit.session import scratch_path
 from alignkit.sources.tables import Tables
 
@@ -165,12 +166,12 @@ def dpo_training_set(spark: SparkSession, root: str) -> DataFrame:
 
 def preview_pairs(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
     """The first n pairs: first assistant reply of each side, cut to 80 characters plus '...'."""
-    p = Tables(spark, root).preference_pairs.select(
+    p = first_distinct(Tables(spark, root).preference_pairs, "pair_id", n)
+    return p.select(
         "pair_id",
         ellipsize(first_content(F.col("chosen"), "assistant", loose=False), 80).alias("chosen_preview"),
         ellipsize(first_content(F.col("rejected"), "assistant", loose=False), 80).alias("rejected_preview"),
-    ).dropDuplicates(["pair_id"])
-    return p.orderBy("pair_id").limit(n)
+    )
 
 
 def identity_pairs(

@@ -19,6 +19,7 @@ from alignkit.functions.messages import (
 )
 from alignkit.functions.text import code_points, ellipsize, normalize_text
 from alignkit.operators.graph import connected_components
+from alignkit.operators.joins import first_distinct
 from alignkit.operators.numbering import dense_row_numbers
 from alignkit.session import checkpoint_root, scratch_path
 from alignkit.sources.tables import MESSAGES, Tables
@@ -94,12 +95,12 @@ def first_turns(spark: SparkSession, root: str) -> DataFrame:
 
 def preview_sft(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
     """The first n samples: first user prompt and first reply, cut to 80 characters plus '...'."""
-    s = distinct_samples(
-        Tables(spark, root).chat_samples,
+    s = first_distinct(Tables(spark, root).chat_samples, "sample_id", n)
+    return s.select(
+        "sample_id",
         ellipsize(first_content(F.col("messages"), "user"), 80).alias("user_prompt"),
         ellipsize(first_content(F.col("messages"), "assistant"), 80).alias("assistant_response"),
     )
-    return s.orderBy("sample_id").limit(n)
 
 
 def role_chars(role: str) -> Column:
