@@ -57,3 +57,39 @@ def test_run_reports_hold_their_sections(spark, sf001):
         else:
             detail = spark.read.parquet(doc["after_grpo"]["table"]) if doc["after_grpo"]["rows"] else None
             assert detail is None or detail.count() == doc["after_grpo"]["rows"]
+
+
+def test_ingest_quarantines_each_invalid_sample_once(spark, odd):
+    import tempfile
+
+    import pyarrow.parquet as pq
+
+    from alignkit.plans.sft import validate_samples, write_curated
+
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/ingest"
+    good, bad = write_curated(validate_samples(Tables(spark, odd).chat_samples), path)
+    curated = {r["sample_id"] for r in spark.read.parquet(good).collect()}
+    quarantined = [(r["sample_id"], r["reason"]) for r in spark.read.parquet(bad).collect()]
+    assert len(quarantined) == len({s for s, _ in quarantined})
+
+    def reason(messages):
+        if messages is None:
+            return "null_messages"
+        if not messages:
+            return "empty_messages"
+        roles = [None if m["role"] is None else m["role"].strip().lower() for m in messages]
+        if any(r not in ("system", "user", "assistant") for r in roles):
+            return "unknown_role"
+        if any(m["content"] is None for m in messages):
+            return "null_content"
+        if "user" not in roles:
+            return "no_user"
+        if "assistant" not in roles:
+            return "no_assistant"
+        return None
+
+    want = {}
+    for row in pq.read_table(f"{odd}/chat_samples.parquet", columns=["sample_id", "messages"]).to_pylist():
+        want[row["sample_id"]] = reason(row["messages"])
+    assert curated == {s for s, r in want.items() if r is None}
+    assert dict(quarantined) == {s: r for s, r in want.items() if r is not None}
