@@ -34,6 +34,7 @@ JOBS = {
     "pad_batches": grpo.pad_batches,
     "reward_by_source": grpo.reward_by_source,
     "extract_boxed": grpo.extract_boxed,
+    "ref_alignment_report": grpo.ref_alignment_report,
     # math problems
     "split_counts": math.split_counts,
     "extract_ground_truth": math.extract_ground_truth,

@@ -480,3 +480,25 @@ def extract_boxed(spark: SparkSession, root: str) -> DataFrame:
     """Text of the first closed box of every distinct completion ('' when none, null for null text)."""
     r = distinct_rollouts(Tables(spark, root).rollouts, boxed(F.col("completion")).alias("boxed"))
     return r.select("rollout_id", "boxed")
+
+
+def ref_alignment_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per run and step: rollouts whose reference log-probabilities are missing or misaligned.
+
+    Such rollouts drop out of the KL and clipped-objective figures, so a high
+    count means those figures describe only part of the step.
+    """
+    t = Tables(spark, root)
+    n = token_count()
+    r = distinct_rollouts(
+        t.rollouts, "run_id", "step",
+        F.col("logp_ref").isNull().alias("missing"),
+        (F.col("logp_ref").isNotNull() & (F.array_size("logp_ref") != n)).alias("misaligned"),
+        (ref_aligned() & (n > 0)).alias("usable"),
+    )
+    return r.groupBy("run_id", "step").agg(
+        F.count(F.lit(1)).alias("rollouts"),
+        F.count(F.when(F.col("missing"), 1)).alias("missing_ref"),
+        F.count(F.when(F.col("misaligned"), 1)).alias("misaligned_ref"),
+        F.count(F.when(F.col("usable"), 1)).alias("usable"),
+    )
