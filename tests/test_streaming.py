@@ -58,3 +58,39 @@ def test_streams_resume_without_double_counting(spark, sf001):
     assert compare(table, sf001, reference_sql("upsert_rollouts")) == []
     quarantined = spark.read.parquet(f"{scratch}/quarantine")
     assert quarantined.count() == quarantined.select("rollout_id").distinct().count()
+
+
+def test_rollout_table_quarantine_reasons(spark, odd):
+    import math
+
+    import pyarrow.parquet as pq
+
+    from alignkit.streaming.rollouts import stream_path
+
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table = run_rollout_upsert(
+        spark, stream_path(odd, "rollouts"), f"{scratch}/table", f"{scratch}/quarantine", f"{scratch}/ck"
+    )
+    kept = {r["rollout_id"] for r in table.collect()}
+    quarantined = dict((r["rollout_id"], r["reason"]) for r in spark.read.parquet(f"{scratch}/quarantine").collect())
+
+    def bad(values):
+        return any(v is None or math.isnan(v) or v > 0 for v in values)
+
+    def reason(row):
+        n = len(row["token_ids"])
+        if row["logp"] is None or len(row["logp"]) != n:
+            return "logp_length"
+        if row["logp_old"] is None or len(row["logp_old"]) != n:
+            return "logp_old_length"
+        if row["logp_ref"] is not None and len(row["logp_ref"]) != n:
+            return "logp_ref_length"
+        if bad(row["logp"]) or bad(row["logp_old"]) or (row["logp_ref"] is not None and bad(row["logp_ref"])):
+            return "bad_logprob"
+        return None
+
+    want = {}
+    for row in pq.read_table(f"{odd}/rollouts.parquet").to_pylist():
+        want[row["rollout_id"]] = reason(row)
+    assert kept == {k for k, r in want.items() if r is None}
+    assert quarantined == {k: r for k, r in want.items() if r is not None}
