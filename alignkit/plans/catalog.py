@@ -35,6 +35,7 @@ JOBS = {
     "reward_by_source": grpo.reward_by_source,
     "extract_boxed": grpo.extract_boxed,
     "ref_alignment_report": grpo.ref_alignment_report,
+    "redelivered_rollouts": grpo.redelivered_rollouts,
     # math problems
     "split_counts": math.split_counts,
     "extract_ground_truth": math.extract_ground_truth,

@@ -502,3 +502,20 @@ def ref_alignment_report(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.when(F.col("misaligned"), 1)).alias("misaligned_ref"),
         F.count(F.when(F.col("usable"), 1)).alias("usable"),
     )
+
+
+def redelivered_rollouts(spark: SparkSession, root: str) -> DataFrame:
+    """Per run and UTC day of logging: rollout rows, distinct rollouts and rows that repeat an earlier one.
+
+    Repeated rows are exact copies of a rollout logged again; a rising count
+    points at retries in the logging path. Copies are counted per rollout first
+    (a partial aggregation), then per run and day.
+    """
+    t = Tables(spark, root)
+    day = F.date_from_unix_date(F.floor(F.unix_micros("logged_at") / F.lit(86_400_000_000)).cast("int"))
+    per_rollout = t.rollouts.groupBy("run_id", day.alias("day"), "rollout_id").agg(F.count(F.lit(1)).alias("copies"))
+    return per_rollout.groupBy("run_id", "day").agg(
+        F.sum("copies").cast("long").alias("rows"),
+        F.count(F.lit(1)).alias("rollouts"),
+        (F.sum("copies") - F.count(F.lit(1))).cast("long").alias("repeated_rows"),
+    )
