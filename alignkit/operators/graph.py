@@ -13,48 +13,55 @@ from pyspark.sql import functions as F
 from alignkit.session import checkpoint_root
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every vertex with the smallest vertex id of its component.
 
     ``vertices`` has column ``id``; ``edges`` has ``src`` and ``dst`` (undirected).
-    Labels spread by min-propagation along edges, with a shortcut step that
-    jumps each vertex to its label's label, so chains collapse quickly. Hub
-    vertices are handled by partial aggregation; no group is collected.
+    Large-star and small-star steps alternate: the first links each vertex's
+    larger neighbours to its smallest neighbour, the second links its smaller
+    neighbours and itself there. The number of edges never grows, long chains
+    shrink by a factor each round, and the steps end when the edges are stars,
+    which is when a round changes nothing. Neighbour lists are never collected:
+    a hub costs one partial aggregation and a join that may be split.
     Returns ``id, component``.
     """
     checkpoint_root(vertices.sparkSession)
-    e = edges.select(F.col("src").cast("long").alias("src"), F.col("dst").cast("long").alias("dst")).where(
-        F.col("src") != F.col("dst")
+    links = (
+        edges.select(F.col("src").cast("long").alias("a"), F.col("dst").cast("long").alias("b"))
+        .where(F.col("a") != F.col("b"))
+        .select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+        .distinct()
+        .checkpoint(eager=True)
     )
-    both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = both.checkpoint(eager=True)
-    labels = vertices.select(F.col("id").cast("long").alias("id")).distinct().withColumn("component", F.col("id"))
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        pushed = both.join(labels.withColumnRenamed("id", "src"), "src").select(
-            F.col("dst").alias("id"), F.col("component").alias("candidate")
-        )
-        best = pushed.groupBy("id").agg(F.min("candidate").alias("candidate"))
-        merged = labels.join(best, "id", "left").select(
-            "id", F.col("component").alias("old"),
-            F.least("component", F.coalesce("candidate", "component")).alias("component"),
-        )
-        # Shortcut: a vertex takes the label of its label when that is smaller.
-        hop = merged.select(F.col("id").alias("component"), F.col("component").alias("hop"))
-        merged = merged.join(hop, "component", "left").select(
-            "id", "old", F.least("component", F.coalesce("hop", "component")).alias("component")
-        )
-        merged = merged.checkpoint(eager=True)
-        changed = merged.where(F.col("component") != F.col("old")).limit(1).count()
-        labels = merged.select("id", "component")
-        if changed == 0:
+    before = None
+    while True:
+        state = links.agg(
+            F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v")), F.sum(F.col("v").cast("decimal(20,0)"))
+        ).first()
+        if state == before or state[0] == 0:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    return labels
+        before = state
+        links = _small_star(_large_star(links)).checkpoint(eager=True)
+    roots = links.select(F.col("u").alias("id"), F.col("v").alias("root"))
+    ids = vertices.select(F.col("id").cast("long").alias("id")).distinct()
+    return ids.join(roots, "id", "left").select("id", F.coalesce("root", "id").alias("component"))
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Link the larger neighbours of each vertex to the smallest of itself and its neighbours."""
+    both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    low = both.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low"))
+    return both.join(low, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link each vertex and its smaller neighbours to the smallest of them."""
+    low = links.groupBy("u").agg(F.min("v").alias("low"))
+    moved = links.join(low, "u").where(F.col("v") != F.col("low")).select(F.col("v").alias("u"), F.col("low").alias("v"))
+    return moved.unionByName(low.select("u", F.col("low").alias("v"))).distinct()
 
 
-def resolve_chains(nodes: DataFrame, id_col: str, parent_col: str, max_rounds: int = 64) -> DataFrame:
+def resolve_chains(nodes: DataFrame, id_col: str, parent_col: str) -> DataFrame:
     """Follow parent links to the root by pointer doubling.
 
     ``nodes`` holds ``id_col``, ``parent_col`` and a ``label`` string column.
@@ -77,7 +84,7 @@ def resolve_chains(nodes: DataFrame, id_col: str, parent_col: str, max_rounds: i
     rounds = 0
     while state.where(F.col("up").isNotNull()).limit(1).count() > 0:
         rounds += 1
-        if (1 << (rounds - 1)) > total or rounds > max_rounds:
+        if (1 << (rounds - 1)) > total:
             break
         top = state.select(
             F.col("id").alias("up"), F.col("head").alias("t_head"), F.col("up").alias("t_up"),

@@ -7,7 +7,10 @@ names a shared file system there).
 
 from __future__ import annotations
 
+import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -44,8 +47,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root and spark.sparkContext.master.startswith("local"):
-        import tempfile
-
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="alignkit-"))
         root = spark.sparkContext.getCheckpointDir()
     if not root:
@@ -68,32 +69,18 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make ``alignkit`` importable in Python workers, once per application.
 
-    Jobs with pandas UDFs pickle functions by reference to this package. When
+    Jobs with Python functions pickle them by reference to this package. When
     the package is installed on the executors (or passed with ``--py-files``),
     set ``spark.alignkit.shipPackage=false``. Otherwise the package is zipped
-    into the shared checkpoint folder (a local or mounted path) and added with
-    ``addPyFile``.
+    on the driver and Spark distributes the file to every executor.
     """
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED or spark.conf.get("spark.alignkit.shipPackage", "true") == "false":
         return
-    import os
-    import zipfile
-    from pathlib import Path
-
-    root = checkpoint_root(spark)
-    local_root = root[len("file:"):] if root.startswith("file:") else root
-    if "://" in local_root:
-        raise RuntimeError(
-            "cannot write the package zip to a non-local checkpoint folder; install alignkit on the "
-            "executors and set spark.alignkit.shipPackage=false"
-        )
     pkg = Path(__file__).resolve().parent
-    os.makedirs(local_root, exist_ok=True)
-    target = f"{local_root.rstrip('/')}/alignkit-pkg-{uuid.uuid4().hex[:12]}.zip"
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
-        for path in pkg.rglob("*"):
-            if path.is_file() and "__pycache__" not in path.parts:
-                zf.write(path, Path("alignkit") / path.relative_to(pkg))
-    sc.addPyFile(target)
+    target = Path(tempfile.mkdtemp(prefix="alignkit-")) / "alignkit-package.zip"
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
+        for path in pkg.rglob("*.py"):
+            archive.write(path, Path("alignkit") / path.relative_to(pkg))
+    sc.addPyFile(str(target))
     _SHIPPED.add(sc.applicationId)

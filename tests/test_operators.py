@@ -73,6 +73,16 @@ def test_connected_components_match_union_find(spark):
     assert got == _union_find(ids, edges)
 
 
+def test_connected_components_follow_a_long_shuffled_chain(spark):
+    order = list(range(1500))
+    random.Random(5).shuffle(order)
+    edges = list(zip(order, order[1:]))
+    got = connected_components(
+        spark.range(1501).select("id"), spark.createDataFrame(edges, "src long, dst long")
+    ).groupBy("component").count().collect()
+    assert {(r["component"], r["count"]) for r in got} == {(0, 1500), (1500, 1)}
+
+
 def test_resolve_chains_with_missing_parent_and_cycle(spark):
     rows = [
         (1, None, "sft"), (2, 1, "dpo"), (3, 2, "grpo"), (4, 99, "dpo"),  # 99 is not in the table
