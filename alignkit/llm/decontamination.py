@@ -33,7 +33,7 @@ STEP, LONG, SHORT = 8, 32, 16
 # Items compared in one pass over the documents.
 ITEM_BLOCK = 5_000
 # Least similarity of passages compared word by word; a perfect copy has about 1.
-CLOSE = 0.5
+CLOSE = 0.6
 # Share of an item's words found in order: alone, and with the answer.
 MOST, HALF = 0.75, 0.5
 
@@ -100,7 +100,8 @@ def word_weights(docs: DataFrame) -> np.ndarray:
 def latent_space(texts: DataFrame, weights: np.ndarray) -> np.ndarray:
     """Term vectors of the leading right singular vectors of the texts' TF-IDF passages.
 
-    Columns are the dimensions, and last the squared weight of each term.
+    Columns are the dimensions, and last the squared weight of each term; a last
+    row of zeros stands for no term.
 
     Two passes of a randomised decomposition of the passage matrix A: the first
     sums A'(A R) for a random R, whose columns span the leading directions; the
@@ -136,23 +137,31 @@ def latent_space(texts: DataFrame, weights: np.ndarray) -> np.ndarray:
 
     small = _add_up(texts.mapInPandas(shape, "piece int, data binary"), "f8")
     order = np.linalg.eigh(small.reshape(width, width) if len(small) else np.eye(width))[1][:, ::-1][:, :DIMENSIONS]
-    return np.column_stack([(basis @ order.astype(np.float32)) * weights[:, None], weights**2]).astype(np.float32)
+    space = np.column_stack([(basis @ order.astype(np.float32)) * weights[:, None], weights**2])
+    return np.concatenate([space, np.zeros((1, DIMENSIONS + 1))]).astype(np.float32)
 
 
-def passage_vectors(ids: np.ndarray, space: np.ndarray, length: int) -> np.ndarray:
-    """Latent vectors of the passages of ``length`` words that start every STEP words.
+def passage_vectors(ids: np.ndarray, space: np.ndarray, lengths: tuple[int, ...]) -> list[np.ndarray]:
+    """Latent vectors of the passages of each length in words that start every STEP words.
 
     They are divided by the passages' full TF-IDF length, so text unlike the
     benchmark comes out short.
     """
     if not len(ids):
-        return np.zeros((0, space.shape[1] - 1), np.float32)
-    blocks = np.add.reduceat(space[ids], np.arange(0, len(ids), STEP), axis=0)
-    sums = blocks.copy()
-    for k in range(1, length // STEP):
-        sums[:-k] += blocks[k:]
-    sums = sums[:max(1, len(blocks) - length // STEP + 1)]
-    return sums[:, :-1] / np.sqrt(sums[:, -1:] + 1e-9)
+        return [np.zeros((0, space.shape[1] - 1), np.float32) for _ in lengths]
+    padded = np.full(-(-len(ids) // STEP) * STEP, TERMS, np.int64)  # the last term has no weight
+    padded[:len(ids)] = ids
+    blocks = space[padded[::STEP]]
+    for k in range(1, STEP):
+        blocks += space[padded[k::STEP]]
+    result = []
+    for length in lengths:
+        sums = blocks.copy()
+        for k in range(1, length // STEP):
+            sums[:-k] += blocks[k:]
+        sums = sums[:max(1, len(blocks) - length // STEP + 1)]
+        result.append(sums[:, :-1] / np.sqrt(sums[:, -1:] + 1e-9))
+    return result
 
 
 class Item:
@@ -184,8 +193,8 @@ def find_leaks(
     """Benchmark items that documents contain, verbatim or reworded.
 
     Returns one row per leaking document row and item: ``id_col, item_col,
-    cosine`` (closest passage), ``overlap`` (share of the item's words found in
-    order) and ``answer_found``. Null and empty texts leak nothing, items without
+    overlap`` (share of the item's words found in order), ``cosine`` (similarity of
+    that passage) and ``answer_found``. Null and empty texts leak nothing, items without
     words are skipped, items with equal texts are all reported, and repeated
     document rows are reported as often as they occur.
     """
@@ -203,7 +212,7 @@ def find_leaks(
         rows = asked.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block).collect()
         known = [x for x in (Item(r["item"], r["text"], r["answer"]) for r in rows) if x.words]
         found = texts.mapInPandas(
-            _searcher(shared_space, known), "id long, item long, cosine double, overlap double, answer_found boolean"
+            _searcher(shared_space, known), "id long, item long, overlap double, cosine double, answer_found boolean"
         )
         result = found if result is None else result.unionByName(found)
     return result.withColumnsRenamed({"id": id_col, "item": item_col})
@@ -217,34 +226,42 @@ def _searcher(shared_space, known: list[Item]):
         sides = []
         for length in (LONG, SHORT):
             own = [x for x in known if (len(x.words) >= (LONG + SHORT) // 2) == (length == LONG)]
-            vectors = [passage_vectors(terms.of(x.words), space, length) for x in own]
+            vectors = [passage_vectors(terms.of(x.words), space, (length,))[0] for x in own]
             if own:
                 # Scaled so that a perfect copy scores 1 however much of the item the space holds.
                 scaled = np.concatenate(vectors)
                 scaled = scaled / ((scaled**2).sum(axis=1, keepdims=True) + 1e-9)
                 sides.append((length, scaled.T.copy(), [x for x, v in zip(own, vectors) for _ in v]))
+        lengths = tuple(length for length, _, _ in sides)
+        longest = max((len(x.words) for x in known), default=0)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["id"].astype("object"), batch["text"]):
                 words = plain_words(text)
                 ids = terms.of(words)
                 best: dict[int, tuple] = {}
-                for length, vectors, owners in sides:
-                    near = passage_vectors(ids, space, length) @ vectors
+                for (length, vectors, owners), passages in zip(sides, passage_vectors(ids, space, lengths)):
+                    near = passages @ vectors
                     if near.size == 0 or near.max() < CLOSE:
                         continue
-                    for p, v in zip(*np.nonzero(near >= CLOSE)):
+                    at = -1
+                    for p, v in zip(*(x.tolist() for x in np.nonzero(near >= CLOSE))):
                         item = owners[v]
                         size = len(item.words)
+                        if p != at:
+                            at, there = p, set(words[max(0, p * STEP - longest):p * STEP + length + longest])
+                        # No more words can be in order than occur at all.
+                        if sum(map(there.__contains__, item.words)) < HALF * size:
+                            continue
                         region = words[max(0, p * STEP - size):p * STEP + length + size]
                         overlap = item.overlap(region)
-                        if overlap < HALF or best.get(item.item_id, (0, 0))[1] >= overlap:
+                        if overlap < HALF or best.get(item.item_id, (0, 0)) >= (overlap, near[p, v]):
                             continue
                         answer = bool(item.answer) and b" " + item.answer + b" " in b" " + b" ".join(region) + b" "
                         if overlap >= MOST or answer:
-                            best[item.item_id] = (float(near[p, v]), overlap, answer)
+                            best[item.item_id] = (overlap, float(near[p, v]), answer)
                 rows += [(doc_id, item, *found) for item, found in best.items()]
-            yield pd.DataFrame(rows, columns=["id", "item", "cosine", "overlap", "answer_found"]).astype({"id": "Int64"})
+            yield pd.DataFrame(rows, columns=["id", "item", "overlap", "cosine", "answer_found"]).astype({"id": "Int64"})
 
     return search
 
