@@ -44,9 +44,10 @@ def write_scored_rollouts(scored: DataFrame, path: str) -> None:
 def score_rollouts(spark: SparkSession, root: str) -> DataFrame:
     """Score every distinct completion and write the scored rollout table."""
     path = scratch_path(spark, "scored_rollouts")
-    write_scored_rollouts(score_rollouts_frame(Tables(spark, root)), path)
-    cols = ["rollout_id", "run_id", "step", "group_id", "problem_id", "sample_idx", "boxed", "ground_truth", "reward"]
-    return spark.read.parquet(path).select(*cols)
+    scored = score_rollouts_frame(Tables(spark, root))
+    write_scored_rollouts(scored, path)
+    # The declared schema keeps the partition column's type and reads an empty table.
+    return spark.read.schema(scored.schema).parquet(path).select(*scored.columns)
 
 
 def pass_at_k(spark: SparkSession, root: str, ks: tuple[int, ...] = (1, 4)) -> DataFrame:

@@ -194,3 +194,10 @@ def test_broadcast_check_falls_back_beyond_bound(spark):
     small = spark.range(0, 5).withColumnRenamed("id", "k")
     for side in (broadcast_if_small(small, max_rows=10), broadcast_if_small(small, max_rows=2)):
         assert big.join(side, "k").count() == 5
+
+
+def test_scored_rollouts_keep_their_column_types(spark, sf001):
+    from alignkit.plans.grpo import score_rollouts
+
+    scored = score_rollouts(spark, sf001)
+    assert dict(scored.dtypes)["run_id"] == "bigint" and scored.count() > 0
