@@ -53,6 +53,20 @@ def scored_rollouts(
     return attach_rewards(base, problem_labels(math_problems), how)
 
 
+def solved_counts(rollouts: DataFrame, math_problems: DataFrame, *keys: str) -> DataFrame:
+    """Completions (``n``) and right ones (``c``) per ``keys``, from run_id and problem_id.
+
+    Equal answers are counted before labels are joined, so a problem sampled
+    very often enters the join with one row per run and distinct answer.
+    """
+    answers = distinct_rollouts(rollouts, "run_id", "problem_id", boxed(F.col("completion")).alias("boxed"))
+    tallies = answers.groupBy("run_id", "problem_id", "boxed").agg(F.count(F.lit(1)).alias("times"))
+    scored = attach_rewards(tallies, problem_labels(math_problems))
+    return scored.groupBy(*keys).agg(
+        F.sum("times").alias("n"), F.sum(F.when(F.col("reward") > 0, F.col("times")).otherwise(0)).alias("c")
+    )
+
+
 def token_count(arr: str = "token_ids") -> Column:
     """Number of elements of an array column, 0 for null."""
     return F.coalesce(F.array_size(F.col(arr)), F.lit(0))

@@ -19,6 +19,7 @@ from alignkit.operators.rollouts import (
     kl_sum,
     ref_aligned,
     scored_rollouts,
+    solved_counts,
     token_count,
 )
 from alignkit.session import scratch_path
@@ -53,10 +54,7 @@ def score_rollouts(spark: SparkSession, root: str) -> DataFrame:
 def pass_at_k(spark: SparkSession, root: str, ks: tuple[int, ...] = (1, 4)) -> DataFrame:
     """Unbiased pass@k per (run, problem): 1 - C(n-c, k) / C(n, k), for n >= k."""
     t = Tables(spark, root)
-    s = scored_rollouts(t.rollouts, t.math_problems)
-    per = s.groupBy("run_id", "problem_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("reward").cast("long").alias("c")
-    )
+    per = solved_counts(t.rollouts, t.math_problems, "run_id", "problem_id")
     k_values = F.array(*[F.lit(int(k)) for k in ks])
     per = per.withColumn("k", F.explode(k_values)).where(F.col("n") >= F.col("k"))
     # C(n-c, k) / C(n, k) = prod_{i<k} (n-c-i) / (n-i); a zero factor appears when n-c < k.
@@ -102,10 +100,7 @@ def majority_vote(spark: SparkSession, root: str) -> DataFrame:
 def problem_difficulty(spark: SparkSession, root: str) -> DataFrame:
     """Solve rate per problem over all completions, with a difficulty band."""
     t = Tables(spark, root)
-    s = scored_rollouts(t.rollouts, t.math_problems)
-    per = s.groupBy("problem_id").agg(
-        F.count(F.lit(1)).alias("attempts"), F.sum("reward").cast("long").alias("solved")
-    )
+    per = solved_counts(t.rollouts, t.math_problems, "problem_id").withColumnsRenamed({"n": "attempts", "c": "solved"})
     rate = F.col("solved") / F.col("attempts")
     band = (
         F.when(F.col("solved") == 0, "unsolved")

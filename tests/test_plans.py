@@ -47,3 +47,17 @@ def test_scans_read_only_needed_columns(spark, sf001):
     assert "completion" not in schema and "token_ids" not in schema and "logp_ref" not in schema
     plan = formatted_plan(JOBS["take_first"](spark, sf001))
     assert "EqualTo(split,train)" in plan
+
+
+@pytest.mark.parametrize("name", ["pass_at_k", "problem_difficulty"])
+def test_answers_are_counted_before_labels_join(spark, sf001, name):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            JOBS[name](spark, sf001).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    above, below = re.split(r"SortMergeJoin|ShuffledHashJoin", buf.getvalue())
+    assert "count(1)" in below and "count(1)" not in above
