@@ -76,6 +76,7 @@ def sliding(values: np.ndarray, width: int, op: np.ufunc, fill: int) -> np.ndarr
 def anchors(data: bytes, length: int, core: int) -> Iterator[tuple[int, int]]:
     """(start, hash) of each core string with the smallest hash in some ``length``-byte string."""
     width = length - core + 1
+    last = -1
     for part in range(0, max(1, len(data) - length + 1), _PART - 2 * length):
         piece = data[part:part + _PART]
         if len(piece) < length:
@@ -84,8 +85,10 @@ def anchors(data: bytes, length: int, core: int) -> Iterator[tuple[int, int]]:
         least = sliding(h, width, np.minimum, 2**64 - 1)
         edge = np.zeros(width - 1, np.uint64)
         chosen = np.flatnonzero(sliding(np.concatenate([edge, least, edge]), width, np.maximum, 0) == h)
-        for start in chosen.tolist():
-            yield part + start, int(h[start].view(np.int64))
+        # Anchors of an overlap are chosen in both parts; up to the last one, the part before has given them all.
+        for start in chosen[chosen + part > last].tolist():
+            last = part + start
+            yield last, int(h[start].view(np.int64))
 
 
 class Suffix:
