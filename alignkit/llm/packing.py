@@ -36,6 +36,8 @@ from alignkit.session import ship_package
 
 # How byte-level BPE vocabularies of this kind split text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The vocabulary's one added token, with the id after all ranks; texts may hold it.
+ADDED = "<|endoftext|>"
 END_OF_DOCUMENT = 1
 # Cost of a cut, in tokens of padding.
 SENTENCE_CUT = 8
@@ -50,10 +52,11 @@ PLAN_TOKENS = 1 << 20
 def tokenizer(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     """The encoder for a rank file, and for each token id whether it ends a sentence."""
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, Path(path).read_bytes().splitlines())}
-    ends = np.zeros(max(ranks.values()) + 1, bool)
+    added = {ADDED: max(ranks.values()) + 1}
+    ends = np.zeros(len(ranks) + len(added), bool)
     for token, rank in ranks.items():
         ends[rank] = token.endswith((b".", b"!", b"?", b"\n"))
-    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), ends
+    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added), ends
 
 
 def choose_cuts(places: np.ndarray, penalty: np.ndarray, length: int) -> list[int]:
@@ -158,7 +161,7 @@ def pack_documents(
         packer = Packer(length, ends, TaskContext.get().partitionId() << 32)
         for batch in batches:
             for doc_id, text in zip(batch["id"].astype("object"), batch["text"]):
-                ids = encoder.encode_ordinary(text) if text else []
+                ids = encoder.encode(text, allowed_special="all") if text else []
                 packer.add(doc_id, np.array([*ids, END_OF_DOCUMENT], "<u4"))
                 if packer.waiting >= PLAN_TOKENS:
                     yield frame(packer.pack(last=False))
