@@ -28,14 +28,18 @@ from alignkit.session import ship_package
 
 TERMS = 1 << 14
 DIMENSIONS = 64
-# Passages start every STEP words; short items are compared with short passages.
-STEP, LONG, SHORT = 8, 32, 16
+# Lengths of passages in words; an item is compared with the longest that it fills.
+LENGTHS = (32, 16, 8, 4, 2, 1)
+# Passages start every quarter of their length, so the nearest one misses at most an eighth of a copy.
+QUARTERS = 4
 # Items compared in one pass over the documents.
 ITEM_BLOCK = 5_000
-# Least similarity of passages compared word by word; a perfect copy has about 1.
-CLOSE = 0.6
 # Share of an item's words found in order: alone, and with the answer.
 MOST, HALF = 0.75, 0.5
+# Least similarity of passages compared word by word; a perfect copy has about 1. Words of
+# equal weight give HALF less what the nearest passage misses; SPREAD is for unequal ones.
+SPREAD = 0.7
+CLOSE = HALF * (1 - 0.5 / QUARTERS) * SPREAD
 
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 _SPLITS = 16
@@ -115,7 +119,7 @@ def latent_space(texts: DataFrame, weights: np.ndarray) -> np.ndarray:
         for batch in batches:
             for text in batch["text"]:
                 ids = terms.of(plain_words(text))
-                yield from (ids[i:i + LONG] for i in range(0, len(ids), LONG))
+                yield from (ids[i:i + LENGTHS[0]] for i in range(0, len(ids), LENGTHS[0]))
 
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros((TERMS, width), np.float32)
@@ -141,27 +145,36 @@ def latent_space(texts: DataFrame, weights: np.ndarray) -> np.ndarray:
     return np.concatenate([space, np.zeros((1, DIMENSIONS + 1))]).astype(np.float32)
 
 
+def step_of(length: int) -> int:
+    """Words between the starts of passages of a length."""
+    return max(1, length // QUARTERS)
+
+
 def passage_vectors(ids: np.ndarray, space: np.ndarray, lengths: tuple[int, ...]) -> list[np.ndarray]:
-    """Latent vectors of the passages of each length in words that start every STEP words.
+    """Latent vectors of the passages of each of some falling lengths in words.
 
     They are divided by the passages' full TF-IDF length, so text unlike the
     benchmark comes out short.
     """
-    if not len(ids):
+    if not len(ids) or not lengths:
         return [np.zeros((0, space.shape[1] - 1), np.float32) for _ in lengths]
-    padded = np.full(-(-len(ids) // STEP) * STEP, TERMS, np.int64)  # the last term has no weight
+    widest, step = step_of(lengths[0]), step_of(lengths[-1])
+    padded = np.full(-(-len(ids) // widest) * widest, TERMS, np.int64)  # the last term has no weight
     padded[:len(ids)] = ids
-    blocks = space[padded[::STEP]]
-    for k in range(1, STEP):
-        blocks += space[padded[k::STEP]]
+    blocks = space[padded[::step]]
+    for k in range(1, step):
+        blocks += space[padded[k::step]]
     result = []
-    for length in lengths:
-        sums = blocks.copy()
-        for k in range(1, length // STEP):
-            sums[:-k] += blocks[k:]
-        sums = sums[:max(1, len(blocks) - length // STEP + 1)]
+    for length in reversed(lengths):
+        while step < step_of(length):
+            blocks, step = blocks[::2] + blocks[1::2], 2 * step
+        count = max(1, -(-len(ids) // step) - length // step + 1)
+        sums = blocks[:count].copy()
+        for k in range(1, length // step):
+            more = blocks[k:k + count]
+            sums[:len(more)] += more
         result.append(sums[:, :-1] / np.sqrt(sums[:, -1:] + 1e-9))
-    return result
+    return result[::-1]
 
 
 class Item:
@@ -186,6 +199,22 @@ class Item:
         return (len(self.words) - row.bit_count()) / len(self.words)
 
 
+class Contents:
+    """The terms of some items, to rule out items of which a text lacks over half the words."""
+
+    def __init__(self, items: list[Item], terms: Terms):
+        self.sizes = np.array([len(x.words) for x in items])
+        self.table = np.full((self.sizes.max(), len(items)), TERMS)  # no text has the last term
+        for i, item in enumerate(items):
+            self.table[:len(item.words), i] = terms.of(item.words)
+
+    def half_in(self, ids: np.ndarray) -> np.ndarray:
+        """For each item, whether the text may hold HALF of its words."""
+        present = np.zeros(TERMS + 1, np.uint8)
+        present[ids] = 1
+        return present[self.table].sum(axis=0) >= HALF * self.sizes
+
+
 def find_leaks(
     docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     item_col: str = "item_id", item_text_col: str = "text", answer_col: str | None = None,
@@ -224,15 +253,15 @@ def _searcher(shared_space, known: list[Item]):
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         space, terms = shared_space.value, Terms()
         sides = []
-        for length in (LONG, SHORT):
-            own = [x for x in known if (len(x.words) >= (LONG + SHORT) // 2) == (length == LONG)]
+        for length in LENGTHS:
+            own = [x for x in known if next(n for n in LENGTHS if n <= len(x.words)) == length]
             vectors = [passage_vectors(terms.of(x.words), space, (length,))[0] for x in own]
             if own:
                 # Scaled so that a perfect copy scores 1 however much of the item the space holds.
                 scaled = np.concatenate(vectors)
                 scaled = scaled / ((scaled**2).sum(axis=1, keepdims=True) + 1e-9)
-                sides.append((length, scaled.T.copy(), [x for x, v in zip(own, vectors) for _ in v]))
-        lengths = tuple(length for length, _, _ in sides)
+                sides.append((length, scaled, np.repeat(np.arange(len(own)), list(map(len, vectors))), own, Contents(own, terms)))
+        lengths = tuple(length for length, *_ in sides)
         longest = max((len(x.words) for x in known), default=0)
         for batch in batches:
             rows = []
@@ -240,20 +269,23 @@ def _searcher(shared_space, known: list[Item]):
                 words = plain_words(text)
                 ids = terms.of(words)
                 best: dict[int, tuple] = {}
-                for (length, vectors, owners), passages in zip(sides, passage_vectors(ids, space, lengths)):
-                    near = passages @ vectors
-                    if near.size == 0 or near.max() < CLOSE:
+                for (length, vectors, owners, own, contents), passages in zip(sides, passage_vectors(ids, space, lengths)):
+                    possible = np.flatnonzero(contents.half_in(ids)[owners])
+                    if not len(possible) or not len(passages):
                         continue
-                    at = -1
+                    # An item's own passages are neighbours; the closest one counts.
+                    asked, firsts = np.unique(owners[possible], return_index=True)
+                    near = np.maximum.reduceat(passages @ vectors[possible].T, firsts, axis=1)
+                    at, step = -1, step_of(length)
                     for p, v in zip(*(x.tolist() for x in np.nonzero(near >= CLOSE))):
-                        item = owners[v]
+                        item = own[asked[v]]
                         size = len(item.words)
                         if p != at:
-                            at, there = p, set(words[max(0, p * STEP - longest):p * STEP + length + longest])
+                            at, there = p, set(words[max(0, p * step - longest):p * step + length + longest])
                         # No more words can be in order than occur at all.
                         if sum(map(there.__contains__, item.words)) < HALF * size:
                             continue
-                        region = words[max(0, p * STEP - size):p * STEP + length + size]
+                        region = words[max(0, p * step - size):p * step + length + size]
                         overlap = item.overlap(region)
                         if overlap < HALF or best.get(item.item_id, (0, 0)) >= (overlap, near[p, v]):
                             continue
