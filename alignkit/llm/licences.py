@@ -1,6 +1,7 @@
 """Licence notices in texts: a trained paragraph classifier, confirmed by templates.
 
-Paragraphs are lines. A logistic regression on hashed words and word pairs tells
+Paragraphs are neighbouring lines with words, read line by line and across line
+ends, as notices are often wrapped. A logistic regression on hashed words and word pairs tells
 the licence family of a paragraph, or that it is none. It is trained on variants
 of the notice templates below and on a bounded sample of the corpus's own
 paragraphs as counter-examples. A part of both is held out to set the probability
@@ -49,6 +50,10 @@ SAMPLE_PARAGRAPHS, SAMPLE_DOCS, VARIANTS, EPOCHS = 3_000, 500, 60, 4
 CONFIRMED = 0.8
 # Words judged together: long paragraphs are read in overlapping parts.
 SPAN = 48
+# Words judged together across line ends: a notice of up to three quarters of a length lies whole in one of them.
+WRAPPED = (12, 24, 48)
+# Most words between parts of one notice.
+GAP = 2
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
 
@@ -104,7 +109,8 @@ def train(paragraphs: list[str], seed: int = 9) -> tuple[np.ndarray, float]:
             slope[label] -= 1
             np.subtract.at(weights, x.ravel(), (2.0 / (1 + epoch)) * slope / np.sqrt(x.size))
     clean = [float(probabilities(weights, x)[1:].max()) for x, label in held if label == 0]
-    return weights, max(0.3, float(np.quantile(clean, 0.999)) if clean else 0.3)
+    # Parts of wrapped notices may be among the counter-examples; likely families are compared with templates all the same.
+    return weights, min(0.5, max(0.3, float(np.quantile(clean, 0.999)) if clean else 0.3))
 
 
 def template_match(words: list[bytes], family: str | None) -> tuple[str | None, float]:
@@ -120,10 +126,45 @@ def template_match(words: list[bytes], family: str | None) -> tuple[str | None,
     return best
 
 
+def notice_place(words: list[bytes], template: str) -> tuple[int, int, float]:
+    """Where the notice close to a template starts and ends, and the share of the template's words there.
+
+    It is the longest common run with others close by; words scattered around it do not count.
+    """
+    wanted = words_of(template)
+    blocks = SequenceMatcher(None, wanted, words, autojunk=False).get_matching_blocks()[:-1]
+    low = high = max(range(len(blocks)), key=lambda i: blocks[i].size)
+    while low and blocks[low].b - blocks[low - 1].b - blocks[low - 1].size <= GAP:
+        low -= 1
+    while high + 1 < len(blocks) and blocks[high + 1].b - blocks[high].b - blocks[high].size <= GAP:
+        high += 1
+    return blocks[low].b, blocks[high].b + blocks[high].size, sum(x.size for x in blocks[low:high + 1]) / len(wanted)
+
+
+def spans_of(lines: list[list[bytes]]) -> np.ndarray:
+    """Starts and ends, in words of the text, of the parts judged: of every line, and across line ends."""
+    sizes = np.array([len(w) for w in lines])
+    starts = np.cumsum([0, *sizes])
+    spans = [(starts[n] + i, starts[n] + min(i + SPAN, len(w)))
+             for n, w in enumerate(lines) for i in range(0, max(1, len(w) - SPAN // 2), SPAN // 2) if w]
+    if not spans:
+        return np.zeros((0, 2), np.int64)
+    line_of = np.repeat(np.arange(len(lines)), sizes)
+    # Paragraphs end before lines without words.
+    ends = np.append(starts[:-1][sizes == 0], starts[-1])
+    result = [np.array(spans)]
+    for length in WRAPPED:
+        at = np.union1d(np.arange(0, starts[-1], length // 4), starts[:-1][sizes > 0])
+        to = np.minimum(at + length, ends[np.searchsorted(ends, at, "right")])
+        wrapped = line_of[at] != line_of[to - 1]
+        result.append(np.column_stack([at, to])[wrapped])
+    return np.concatenate(result)
+
+
 def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Licence notices, one row each: ``id_col, line, family, probability, template, similarity``.
 
-    ``line`` counts from 0. Null and empty texts have no notices, a document with
+    ``line`` counts from 0 and is the notice's first. Null and empty texts have no notices, a document with
     several has several rows, repeated rows are reported as often as they occur,
     and other columns are ignored.
     """
@@ -140,25 +181,35 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             rows = []
             for doc_id, text in zip(batch["id"].astype("object"), batch["text"]):
                 lines = [words_of(line) for line in text.split("\n")]
-                spans = [(n, i, min(i + SPAN, len(w))) for n, w in enumerate(lines) for i in range(0, max(1, len(w) - SPAN // 2), SPAN // 2) if w]
-                if not spans:
+                at = spans_of(lines)
+                if not len(at):
                     continue
                 # Sums over any run of words are differences of running sums.
                 starts = np.cumsum([0, *map(len, lines)])
-                sums = np.zeros((starts[-1] + 1, weights.shape[1]), np.float32)
-                np.cumsum(weights[features.of([w for line in lines for w in line])].sum(axis=1), axis=0, out=sums[1:])
-                at = np.array([(starts[n] + a, starts[n] + b) for n, a, b in spans])
+                words = [w for line in lines for w in line]
+                sums = np.zeros((len(words) + 1, weights.shape[1]), np.float32)
+                np.cumsum(weights[features.of(words)].sum(axis=1), axis=0, out=sums[1:])
                 logits = (sums[at[:, 1]] - sums[at[:, 0]]) / np.sqrt(2 * (at[:, 1] - at[:, 0]))[:, None]
                 chance = np.exp(logits - logits.max(axis=1, keepdims=True))
                 chance /= chance.sum(axis=1, keepdims=True)
                 label = chance[:, 1:].argmax(axis=1) + 1
-                found: dict[tuple[int, str], tuple] = {}
+                notices = []
                 for k in np.flatnonzero(chance[np.arange(len(label)), label] >= least).tolist():
-                    n, a, b = spans[k]
-                    family = FAMILIES[label[k]]
-                    template, similarity = template_match(lines[n][a:b], family)
-                    if similarity >= CONFIRMED and similarity > found.get((n, family), (0, 0, 0))[2]:
-                        found[n, family] = (float(chance[k, label[k]]), template, similarity)
+                    (a, b), family = at[k].tolist(), FAMILIES[label[k]]
+                    template, similarity = template_match(words[a:b], family)
+                    if similarity < CONFIRMED:
+                        continue
+                    first, last, similarity = notice_place(words[a:b], template)
+                    if similarity >= CONFIRMED:
+                        notices.append((similarity, float(chance[k, label[k]]), a + first, a + last, family, template))
+                # Parts overlap: of what they show of one notice, the closest match counts.
+                found: dict[tuple[int, str], tuple] = {}
+                taken: list[tuple[int, int, str]] = []
+                for similarity, probability, first, last, family, template in sorted(notices, key=lambda x: (-x[0], -x[1], x[2])):
+                    line = int(np.searchsorted(starts, first, "right")) - 1
+                    if (line, family) not in found and not any(f == family and first < e and s < last for s, e, f in taken):
+                        found[line, family] = (probability, template, similarity)
+                        taken.append((first, last, family))
                 rows += [(doc_id, n, family, *rest) for (n, family), rest in found.items()]
             yield pd.DataFrame(rows, columns=["id", "line", "family", "probability", "template", "similarity"]).astype({"id": "Int64"})
 
