@@ -19,6 +19,7 @@ from heapq import heapify, heappop, heappush
 from pathlib import Path
 
 import pandas as pd
+import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,64 +28,101 @@ from tokenizers import Tokenizer
 from alignkit.llm.tables import documents, words
 from alignkit.session import ship_package
 
-# Words remembered by a task, and the longest word (in bytes) worth remembering.
-REMEMBERED = 500_000
+# Words and pieces that a task remembers, and the longest worth remembering.
+REMEMBERED = 400_000
 LONGEST_REMEMBERED = 64
+# Odd factor above all symbol ids, so that pairs have keys of their own which spread well in a dictionary.
+SPREAD = (1 << 24) + 43
+# In place of a symbol that was merged into the one before; no pair holds it.
+GONE = -1
 
 
-def symbols_after_merges(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:
-    """How many symbols are left when the lowest-ranked neighbours merge first, the leftmost of equals."""
+def remember(counts: dict, key: str | bytes, count: int) -> int:
+    """Keep a count in a dictionary of bounded size, and return it."""
+    if len(key) <= LONGEST_REMEMBERED:
+        if len(counts) >= REMEMBERED:
+            counts.clear()
+        counts[key] = count
+    return count
+
+
+def symbols_after_merges(symbols: list[int], ranks: dict[int, int], merged: list[int]) -> int:
+    """How many symbols are left when the lowest-ranked neighbours merge first, the leftmost of equals.
+
+    ``ranks`` holds the rank of each pair of symbol ids (``left * SPREAD + right``),
+    and ``merged`` the id of the symbol that the merge of each rank makes.
+    """
     end = len(symbols)
     before, after = list(range(-1, end - 1)), list(range(1, end + 1))
-    heap = [(ranks[pair], i) for i, pair in enumerate(zip(symbols, symbols[1:])) if pair in ranks]
+    heap = []
+    for i in range(end - 1):
+        rank = ranks.get(symbols[i] * SPREAD + symbols[i + 1])
+        if rank is not None:
+            heap.append(rank << 32 | i)
     heapify(heap)
     merges = 0
     while heap:
-        rank, i = heappop(heap)
+        rank = heappop(heap)
+        i, rank = rank & 0xFFFFFFFF, rank >> 32
         j = after[i]
         # A pair that has changed since it was offered has another rank, or none.
-        if j == end or ranks.get((symbols[i], symbols[j])) != rank:
+        if j == end or ranks.get(symbols[i] * SPREAD + symbols[j]) != rank:
             continue
-        symbols[i] += symbols[j]
-        symbols[j] = ""
-        after[i] = after[j]
-        if after[j] < end:
-            before[after[j]] = i
+        symbol = symbols[i] = merged[rank]
+        symbols[j] = GONE
         merges += 1
-        for left in (before[i], i):
-            if left >= 0 and after[left] < end:
-                pair = symbols[left], symbols[after[left]]
-                if pair in ranks:
-                    heappush(heap, (ranks[pair], left))
+        left, right = before[i], after[j]
+        after[i] = right
+        if left >= 0:
+            rank = ranks.get(symbols[left] * SPREAD + symbol)
+            if rank is not None:
+                heappush(heap, rank << 32 | left)
+        if right < end:
+            before[right] = i
+            rank = ranks.get(symbol * SPREAD + symbols[right])
+            if rank is not None:
+                heappush(heap, rank << 32 | i)
     return end - merges
 
 
+class PieceCounter(dict):
+    """Tokens by piece: what the vocabulary's own rules cut a word into, in its alphabet for bytes."""
+
+    def __init__(self, model: dict):
+        super().__init__()
+        self.ids, self.suffix = model["vocab"], model["end_of_word_suffix"] or ""
+        self.ranks = {self.ids[a] * SPREAD + self.ids[b]: rank for rank, (a, b) in enumerate(model["merges"])}
+        self.merged = [self.ids[a + b] for a, b in model["merges"]]
+
+    def __missing__(self, piece: str) -> int:
+        symbols = [*map(self.ids.__getitem__, piece[:-1]), self.ids[piece[-1] + self.suffix]]
+        count = symbols_after_merges(symbols, self.ranks, self.merged)
+        return remember(self, piece, count)
+
+
 class WordCounter(dict):
     """Token counts by word (UTF-8, no white space), worked out when first asked for."""
 
     def __init__(self, path: str):
         super().__init__()
         vocabulary = json.loads(Path(path).read_text(encoding="utf-8"))
-        model = vocabulary["model"]
-        self.suffix = model["end_of_word_suffix"] or ""
-        self.ranks = {tuple(pair): rank for rank, pair in enumerate(model["merges"])}
         special = sorted((token["content"] for token in vocabulary["added_tokens"]), key=len, reverse=True)
         self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
+        self.split = regex.compile(vocabulary["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.pieces = PieceCounter(vocabulary["model"])
         self.library = Tokenizer.from_file(path)
 
     def __missing__(self, word: bytes) -> int:
         parts = self.special.split(word.decode())
-        count = len(parts) - 1 + sum(map(self.count_plain, parts))
-        if len(word) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[word] = count
-        return count
-
-    def count_plain(self, text: str) -> int:
-        """Tokens of a text without special tokens; the vocabulary's own rules normalize and split it."""
-        pieces = self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(text))
-        return sum(symbols_after_merges([*piece[:-1], piece[-1] + self.suffix], self.ranks) for piece, _ in pieces)
+        count = len(parts) - 1 + sum(self.pieces[piece] for part in parts for piece in self.cut(part))
+        return remember(self, word, count)
+
+    def cut(self, text: str) -> list[str]:
+        """Pieces of a text without special tokens, lower-cased."""
+        if text.isascii() and text.isprintable():
+            return self.split.findall(text.lower())
+        # Normal forms and classes of other characters are the library's.
+        return [piece for piece, _ in self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(text))]
 
     def count(self, text: str | None) -> int:
         return sum(map(self.__getitem__, words(text)))
