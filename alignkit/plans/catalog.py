@@ -5,7 +5,7 @@ Each job is a function ``(spark, tables_dir) -> DataFrame``.
 
 from __future__ import annotations
 
-from alignkit.plans import dpo, evaluation, grpo, inference, math, probes, runs, sft
+from alignkit.plans import dpo, evaluation, grpo, inference, math, probes, requests, runs, sft
 from alignkit.streaming import rollouts as streams
 
 JOBS = {
@@ -83,6 +83,9 @@ JOBS = {
     # runs
     "run_lineage": runs.run_lineage,
     "run_report": runs.run_report,
+    # generations needed to judge all runs
+    "inference_requests": requests.inference_requests,
+    "answer_reuse": requests.answer_reuse,
     # tokenizer and reward-function jobs (no model needed)
     "tokenize": inference.tokenize,
     "decode_completions": inference.decode_completions,

@@ -7,20 +7,18 @@ Models are supplied by the caller as factories (see
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alignkit.functions.messages import PLAIN_TEMPLATE, build_prompt, render_chat
-from alignkit.functions.rewards import exact_match_reward
+from alignkit.functions.messages import PLAIN_TEMPLATE, render_chat
+from alignkit.functions.rewards import exact_match_reward, ground_truth
 from alignkit.operators import inference as inf
-from alignkit.operators.joins import broadcast_if_small
 from alignkit.operators.numbering import dense_row_numbers
 from alignkit.operators.rollouts import distinct_rollouts, problem_labels
-from alignkit.plans.math import MATH_SYSTEM_PROMPT
+from alignkit.plans.requests import Asking, probe_style
 from alignkit.plans.sft import training_texts
-from alignkit.session import checkpoint_root
 from alignkit.sources.tables import Tables
 
 # Caps on new tokens per stage when a run does not name its own.
@@ -57,64 +55,41 @@ def sft_examples(spark: SparkSession, root: str, tokenizer: Callable[[], object]
 
 # ---------------------------------------------------------------- prompts
 
-def probe_prompt_texts(t: Tables, with_system: bool = True) -> DataFrame:
-    """Probe questions with their rendered prompts and 1-based ids in question order."""
-    q = t.probe_questions
-    system = F.col("system_prompt") if with_system else None
-    prompts = q.select("question_id", "suite", "question", build_prompt(F.col("question"), system).alias("prompt"))
-    numbered = dense_row_numbers(prompts, ["question_id"], name="_n")
-    return numbered.select(
-        (F.col("_n") + 1).alias("id"), "question_id", "suite", "question",
-        render_chat(F.col("prompt"), PLAIN_TEMPLATE, ASSISTANT_CUE, add_cue=True).alias("prompt_text"),
-    )
-
-
-def math_prompt_texts(t: Tables, split: str, system_prompt: str = MATH_SYSTEM_PROMPT) -> DataFrame:
-    """Problems of a split with their rendered system-plus-user prompt and the assistant cue."""
-    m = t.math_problems.where(F.col("split") == F.lit(split))
-    prompt = build_prompt(F.col("question"), F.lit(system_prompt))
-    return m.select(
-        "problem_id", "question", F.col("answer"),
-        render_chat(prompt, PLAIN_TEMPLATE, ASSISTANT_CUE, add_cue=True).alias("prompt_text"),
-    )
+def runs_of_stage(t: Tables, *columns: Column | str, stages: tuple[str, ...]) -> Column:
+    """The runs of some stages as one array of structs: the run table has a row per training run."""
+    return t.model_runs.where(F.col("stage").isin(*stages)).agg(F.collect_list(F.struct(*columns))).scalar()
 
 
-def run_caps(t: Tables, stages: tuple[str, ...] | None = None) -> DataFrame:
-    """Runs with their stage, group size and cap on new tokens (the stage default when unset)."""
-    runs = t.model_runs
-    if stages:
-        runs = runs.where(F.col("stage").isin(*stages))
-    default = F.coalesce(*[F.when(F.col("stage") == s, F.lit(n)) for s, n in DEFAULT_MAX_NEW_TOKENS.items()])
-    return runs.select("run_id", "stage", "num_generations", F.coalesce("max_new_tokens", default).alias("max_new_tokens"))
+def run_cap(t: Tables, stage: str, run_id: int | None) -> Column:
+    """Cap on new tokens of one run, or the largest among the runs of a stage."""
+    wanted = F.col("run_id") == run_id if run_id is not None else F.col("stage") == stage
+    return t.model_runs.where(wanted).agg(F.coalesce(F.max("max_new_tokens"), F.lit(DEFAULT_MAX_NEW_TOKENS[stage]))).scalar()
 
 
 # ---------------------------------------------------------------- model jobs
 
 def generate_responses(spark: SparkSession, root: str, model: Callable[[], object],
-                       tokenizer: Callable[[], object] | None = None) -> DataFrame:
-    """Greedy responses of each run's model to the probes and to the test problems of online runs.
+                       tokenizer: Callable[[], object] | None = None,
+                       template: Mapping[str, tuple[str, str]] = PLAIN_TEMPLATE, cue: str = ASSISTANT_CUE) -> DataFrame:
+    """Greedy responses of a model to what each run is asked: the probes, and the test problems of online runs.
 
-    Prompts are paired with runs by an equi-join on stage (probes for every
-    stage, test problems for online runs); each row carries its run's cap.
-    The run table (one row per training run) is broadcast after a size check.
+    One row per run and question, under the caller's chat template and the
+    run's cap; a prompt that runs share is answered once for each cap.
     """
-    t = Tables(spark, root)
-    tok = tokenizer or inf.default_tokenizer()
-    caps = run_caps(t)
-    stages = F.array(*[F.lit(s) for s in DEFAULT_MAX_NEW_TOKENS])
-    probes = probe_prompt_texts(t).select(F.lit("probe").alias("kind"), F.col("question_id").alias("item_id"),
-                                          "prompt_text", F.explode(stages).alias("stage"))
-    tests = math_prompt_texts(t, "test").select(F.lit("math_test").alias("kind"), F.col("problem_id").alias("item_id"),
-                                                "prompt_text", F.lit("grpo").alias("stage"))
-    items = probes.unionByName(tests)
-    pairs = items.join(broadcast_if_small(caps), "stage")
-    out = inf.generate(pairs.select("run_id", "kind", "item_id", "prompt_text", "max_new_tokens"),
-                       "prompt_text", model, tok, "max_new_tokens")
+    t, asking = Tables(spark, root), Asking(template, cue)
+    tests = asking.problems(t.math_problems.where(F.col("split") == "test"))
+    items = asking.probes(t.probe_questions).select(F.lit("probe").alias("kind"), F.col("question_id").alias("item_id"), "style", "text")
+    items = items.unionAll(tests.select(F.lit("math_test"), "problem_id", "style", "text"))
+    runs = runs_of_stage(t, "run_id", "stage", "max_new_tokens", stages=tuple(DEFAULT_MAX_NEW_TOKENS))
+    asked = F.when(F.col("style") == "math", F.col("stage") == "grpo").otherwise(F.col("style") == probe_style(F.col("stage")))
+    needs = items.select("*", F.inline(runs)).where(asked).drop("style", "stage")
+    out = inf.generate_once(needs, "text", "max_new_tokens", model, tokenizer or inf.default_tokenizer())
     return out.select("run_id", "kind", "item_id", "response", "n_new_tokens", "max_new_tokens")
 
 
 def sample_completions(spark: SparkSession, root: str, model: Callable[[], object],
-                       tokenizer: Callable[[], object] | None = None, seed: int = 1234) -> DataFrame:
+                       tokenizer: Callable[[], object] | None = None, seed: int = 1234,
+                       template: Mapping[str, tuple[str, str]] = PLAIN_TEMPLATE, cue: str = ASSISTANT_CUE) -> DataFrame:
     """A group of sampled completions per train problem and online run, with per-row seeds.
 
     Each completion's seed hashes (seed, run, problem, slot), so a retried
@@ -122,13 +97,12 @@ def sample_completions(spark: SparkSession, root: str, model: Callable[[], objec
     """
     t = Tables(spark, root)
     tok = tokenizer or inf.default_tokenizer()
-    caps = run_caps(t, ("grpo",)).withColumn("_slots", F.sequence(F.lit(0), F.coalesce("num_generations", F.lit(4)) - 1))
     # Tokenize each prompt once, before it fans out to runs and samples.
-    prompts = inf.tokenize(math_prompt_texts(t, "train"), "prompt_text", tok, out="prompt_ids")
-    prompts = prompts.select("problem_id", "prompt_ids", F.lit("grpo").alias("stage"))
-    # One row per online run and slot: broadcast when small, then each prompt meets every run of its stage.
-    slots = caps.select("stage", "run_id", "max_new_tokens", F.explode("_slots").alias("sample_idx"))
-    grid = prompts.join(broadcast_if_small(slots), "stage")
+    prompts = Asking(template, cue).problems(t.math_problems.where(F.col("split") == "train"))
+    prompts = inf.tokenize(prompts, "text", tok, out="prompt_ids")
+    runs = runs_of_stage(t, "run_id", "max_new_tokens", F.coalesce("num_generations", F.lit(4)).alias("size"), stages=("grpo",))
+    grid = prompts.select("problem_id", "prompt_ids", F.inline(runs)).withColumn(
+        "sample_idx", F.explode(F.sequence(F.lit(0), F.col("size") - 1)))
     grid = grid.withColumn("seed", F.xxhash64(F.lit(seed), "run_id", "problem_id", "sample_idx"))
     out = inf.generate(grid.select("run_id", "problem_id", "sample_idx", "seed", "prompt_ids", "max_new_tokens"),
                        "prompt_ids", model, tok, "max_new_tokens", seed_col="seed", prompt_is_ids=True)
@@ -171,8 +145,7 @@ def score_sequence_logprobs(spark: SparkSession, root: str, policy: Callable[[],
         F.lit(0).alias("start"),
     )
     items = rollouts.unionByName(pair_sequences(t, tokenizer or inf.default_tokenizer()))
-    scored = inf.score_tokens(items, "token_ids", F.col("start"), policy, "policy_logp")
-    scored = inf.score_tokens(scored, "token_ids", F.col("start"), reference, "ref_logp")
+    scored = inf.score_tokens(items, "token_ids", F.col("start"), {"policy_logp": policy, "ref_logp": reference})
     total = F.aggregate("policy_logp", F.lit(0.0), lambda a, x: a + x)
     ref_total = F.aggregate("ref_logp", F.lit(0.0), lambda a, x: a + x)
     return scored.select("kind", "item_id", "run_id", "policy_logp", "ref_logp",
@@ -190,22 +163,34 @@ def apply_reward_function(spark: SparkSession, root: str, fn: inf.RewardFn = inf
 
 
 def probe_model(spark: SparkSession, root: str, model: Callable[[], object],
-                tokenizer: Callable[[], object] | None = None, with_system: bool = True,
-                max_new_tokens: int = 200) -> DataFrame:
-    """Answer the probe questions with a model: ``(id, question, answer)`` with 1-based ids."""
-    p = probe_prompt_texts(Tables(spark, root), with_system)
-    out = inf.generate(p, "prompt_text", model, tokenizer or inf.default_tokenizer(), max_new_tokens)
-    return out.select("id", "question_id", "suite", "question", F.col("response").alias("answer"))
+                tokenizer: Callable[[], object] | None = None, with_system: bool = True, run_id: int | None = None,
+                template: Mapping[str, tuple[str, str]] = PLAIN_TEMPLATE, cue: str = ASSISTANT_CUE) -> DataFrame:
+    """Answer the probe questions with a model: ``(id, question, answer)`` with 1-based ids.
+
+    New tokens are capped as in the run ``run_id``, or as in the most generous
+    preference run.
+    """
+    t = Tables(spark, root)
+    text = Asking(template, cue).text(F.col("system_prompt") if with_system else None)
+    probes = t.probe_questions.select("question_id", "suite", "question", text.alias("text"))
+    numbered = dense_row_numbers(probes, ["question_id"], name="_n").withColumn("cap", run_cap(t, "dpo", run_id))
+    out = inf.generate_once(numbered, "text", "cap", model, tokenizer or inf.default_tokenizer())
+    return out.select((F.col("_n") + 1).alias("id"), "question_id", "suite", "question", F.col("response").alias("answer"))
 
 
 def evaluate_model(spark: SparkSession, root: str, model: Callable[[], object],
-                   tokenizer: Callable[[], object] | None = None, max_new_tokens: int = 300) -> DataFrame:
-    """Greedy answers to the test problems, scored, with the overall accuracy on every row."""
-    t = Tables(spark, root)
-    p = math_prompt_texts(t, "test").join(problem_labels(t.math_problems), "problem_id")
-    # Answers are used twice (rows and overall accuracy): store them once instead of generating twice.
-    checkpoint_root(spark)
-    out = inf.generate(p, "prompt_text", model, tokenizer or inf.default_tokenizer(), max_new_tokens).checkpoint()
+                   tokenizer: Callable[[], object] | None = None, run_id: int | None = None,
+                   template: Mapping[str, tuple[str, str]] = PLAIN_TEMPLATE, cue: str = ASSISTANT_CUE) -> DataFrame:
+    """Greedy answers to the test problems, scored, with the overall accuracy on every row.
+
+    New tokens are capped as in the run ``run_id``, or as in the most generous
+    online run.
+    """
+    t, asking = Tables(spark, root), Asking(template, cue)
+    tests = t.math_problems.where(F.col("split") == "test").select(
+        "problem_id", "question", ground_truth(F.col("answer")).alias("ground_truth"),
+        asking.text(F.lit(asking.math_system)).alias("text"), run_cap(t, "grpo", run_id).alias("cap"))
+    out = inf.generate_once(tests, "text", "cap", model, tokenizer or inf.default_tokenizer())
     scored = out.select("problem_id", "question", "response", "ground_truth",
                         exact_match_reward(F.col("response"), F.col("ground_truth")).alias("reward"))
     return scored.withColumn("accuracy", scored.agg(F.avg("reward")).scalar())

@@ -40,7 +40,7 @@ def sft_train(spark: SparkSession, root: str, model: Callable[[], object],
     texts = inf.tokenize(training_texts(t.chat_samples), "text", tokenizer or inf.default_tokenizer(), "token_ids")
     batches = _batched(texts.select("sample_id", "token_ids"), "sample_id", batch_size)
     # Every token after the first is predicted from the ones before it.
-    scored = inf.score_tokens(batches, "token_ids", 1, model, "logp")
+    scored = inf.score_tokens(batches, "token_ids", 1, {"logp": model})
     per = scored.select(
         "batch", F.array_size("logp").alias("n"), F.aggregate("logp", F.lit(0.0), lambda a, x: a + x).alias("s")
     )
@@ -56,8 +56,7 @@ def dpo_train(spark: SparkSession, root: str, policy: Callable[[], object], refe
     """Preference epoch: usable pairs in id order, batches of eight, pair loss per batch."""
     t = Tables(spark, root)
     seqs = pair_sequences(t, tokenizer or inf.default_tokenizer())
-    scored = inf.score_tokens(seqs, "token_ids", F.col("start"), policy, "p")
-    scored = inf.score_tokens(scored, "token_ids", F.col("start"), reference, "r")
+    scored = inf.score_tokens(seqs, "token_ids", F.col("start"), {"p": policy, "r": reference})
     sums = scored.select(
         "kind", F.col("item_id").alias("pair_id"),
         F.aggregate("p", F.lit(0.0), lambda a, x: a + x).alias("p"),
@@ -96,8 +95,7 @@ def grpo_train(spark: SparkSession, root: str, policy: Callable[[], object], ref
     )
     scored = ro.attach_rewards(keyed.withColumn("boxed", boxed(F.col("completion"))), labels)
     adv = ro.group_advantages(scored, eps)
-    lp = inf.score_tokens(adv, "token_ids", 0, policy, "logp")
-    lp = inf.score_tokens(lp.withColumn("logp_old", F.col("logp")), "token_ids", 0, reference, "logp_ref")
+    lp = inf.score_tokens(adv, "token_ids", 0, {"logp": policy, "logp_ref": reference}).withColumn("logp_old", F.col("logp"))
     n = F.array_size("token_ids")
     lp = lp.where(n > 0).select("run_id", "group_id", "advantage", "reward", n.alias("n"),
                                 ro.grpo_token_sums(clip).alias("sums"))
