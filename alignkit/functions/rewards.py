@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from alignkit.functions.text import PY_SPACE
+from alignkit.functions.text import PY_SPACE, unicode_strip
 
 # First '####', optional Unicode white space, then an optional '-' and a run of
 # Unicode digits. The digit run stops at the first non-digit, so '#### 1,250'
@@ -27,6 +27,26 @@ def ground_truth(answer: Column) -> Column:
     return F.nullif(F.regexp_extract(answer, GROUND_TRUTH_PATTERN, 1), F.lit(""))
 
 
+def written_result(answer: Column) -> Column:
+    """Everything a worked answer's first '####' line says after the mark, uncut; null without a mark."""
+    return F.when(F.contains(answer, F.lit("####")), F.regexp_extract(answer, r"####([^\n]*)", 1))
+
+
+def plain_number(text: Column) -> Column:
+    """A decimal number in its shortest form, or null when the text isn't one.
+
+    Outer white space and thousands commas are dropped. Equal numbers give equal
+    text however many digits they have, so they compare without rounding.
+    """
+    bare = F.replace(unicode_strip(text), F.lit(","))
+    pattern = r"\A(-?)([0-9]+)(?:\.([0-9]+))?\z"
+    whole = F.ltrim(F.regexp_extract(bare, pattern, 2), F.lit("0"))
+    part = F.rtrim(F.regexp_extract(bare, pattern, 3), F.lit("0"))
+    size = F.concat(F.when(whole == "", "0").otherwise(whole), F.when(part == "", "").otherwise(F.concat(F.lit("."), part)))
+    number = F.when(size == "0", size).otherwise(F.concat(F.regexp_extract(bare, pattern, 1), size))
+    return F.when(F.regexp_like(bare, F.lit(pattern)), number)
+
+
 def boxed(text: Column) -> Column:
     """Text of the first closed box, the empty string when none; null for null text."""
     return F.regexp_extract(text, BOXED_PATTERN, 1)

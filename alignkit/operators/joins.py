@@ -1,10 +1,12 @@
-"""Joins whose small side is broadcast only after its size is checked."""
+"""Joins that fit the sizes of their sides: small ones broadcast after a check, hot keys split."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from alignkit.session import checkpoint_root
+
 # Rows above which a side is left to the planner instead of being broadcast.
 DEFAULT_MAX_BROADCAST_ROWS = 100_000
 
@@ -20,6 +22,17 @@ def broadcast_if_small(small: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_R
     return F.broadcast(small) if fits else small
 
 
+def join_totals(rows: DataFrame, totals: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
+    """Join rows back to totals over the same rows, so that a key with very many rows is split over tasks.
+
+    Totals computed within the join are partitioned by its keys already, and
+    the planner then keeps each key in one task. Stored first, they are a table
+    of their own, which adaptive execution can join to parts of a hot key.
+    """
+    checkpoint_root(rows.sparkSession)
+    return rows.join(totals.checkpoint(), keys, how)
+
+
 def first_distinct(df: DataFrame, key: str, n: int) -> DataFrame:
     """Rows for the ``n`` smallest distinct ``key`` values, one row per key.
 

@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from alignkit.functions.objectives import token_kl
 from alignkit.functions.rewards import boxed, boxed_reward, ground_truth
+from alignkit.operators.joins import join_totals
 
 ROLLOUT_KEYS = ["rollout_id", "run_id", "step", "group_id", "problem_id", "sample_idx"]
 
 
-def problem_labels(math_problems: DataFrame) -> DataFrame:
-    """``problem_id, ground_truth`` for every problem (null when unlabelled)."""
-    return math_problems.select("problem_id", ground_truth(F.col("answer")).alias("ground_truth"))
+def problem_labels(math_problems: DataFrame, *extra: Column | str) -> DataFrame:
+    """``problem_id``, other columns asked for, and ``ground_truth`` (null when unlabelled) of every problem."""
+    return math_problems.select("problem_id", *extra, ground_truth(F.col("answer")).alias("ground_truth"))
 
 
 def distinct_rollouts(rollouts: DataFrame, *columns: Column | str) -> DataFrame:
@@ -90,14 +91,13 @@ def group_advantages(scored: DataFrame, eps: float = 1e-4) -> DataFrame:
 
     advantage = (reward - mean) / (sample stddev + eps); a group of one, or one
     with equal rewards, gives 0. Group statistics come from a partial
-    (map-side) aggregation and are joined back on ``group_id``, so even a group
-    holding a large share of the rows is never gathered into one task; a hot
-    key in the join is split by adaptive skew-join handling.
+    (map-side) aggregation, are stored, and are joined back on ``group_id``, so
+    even a group holding a large share of the rows is never gathered into one task.
     """
     stats = scored.groupBy("group_id").agg(
         F.avg("reward").alias("_mean"), F.coalesce(F.stddev_samp("reward"), F.lit(0.0)).alias("_sd")
     )
-    joined = scored.join(stats, "group_id")
+    joined = join_totals(scored, stats, "group_id")
     centered = F.col("reward") - F.col("_mean")
     return (
         joined.withColumn("centered", centered)

@@ -5,7 +5,7 @@ Each job is a function ``(spark, tables_dir) -> DataFrame``.
 
 from __future__ import annotations
 
-from alignkit.plans import dpo, evaluation, grpo, inference, math, probes, requests, runs, sft
+from alignkit.plans import audits, dpo, evaluation, grpo, inference, math, probes, requests, runs, sft
 from alignkit.streaming import rollouts as streams
 
 JOBS = {
@@ -36,6 +36,9 @@ JOBS = {
     "extract_boxed": grpo.extract_boxed,
     "ref_alignment_report": grpo.ref_alignment_report,
     "redelivered_rollouts": grpo.redelivered_rollouts,
+    "grpo_training_set": grpo.grpo_training_set,
+    "reward_misjudgements": audits.reward_misjudgements,
+    "training_coverage": audits.training_coverage,
     # math problems
     "split_counts": math.split_counts,
     "extract_ground_truth": math.extract_ground_truth,
@@ -52,6 +55,8 @@ JOBS = {
     "checkpoint_ratings": evaluation.checkpoint_ratings,
     "strip_responses": evaluation.strip_responses,
     "eval_failure_forms": evaluation.eval_failure_forms,
+    "evaluation_records": evaluation.evaluation_records,
+    "accuracy_gain_test": evaluation.accuracy_gain_test,
     # probes
     "identity_shift": probes.identity_shift,
     "probe_before_after": probes.probe_before_after,
@@ -62,6 +67,7 @@ JOBS = {
     "latest_pair_scores": dpo.latest_pair_scores,
     "dpo_pair_loss": dpo.dpo_pair_loss,
     "dpo_run_metrics": dpo.dpo_run_metrics,
+    "pair_score_drift": dpo.pair_score_drift,
     "dpo_training_set": dpo.dpo_training_set,
     "preview_pairs": dpo.preview_pairs,
     "make_preference_pairs": dpo.make_preference_pairs,

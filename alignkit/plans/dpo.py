@@ -63,6 +63,31 @@ def latest_pair_scores(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def pair_score_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far each preference run's policy moved from its reference, per side and checkpoint.
+
+    Training should lift chosen replies and lower rejected ones; ``chosen_fell``
+    and ``both_fell`` count the pairs where the chosen reply lost probability too.
+    """
+    sides = ("chosen", "rejected")
+    latest = latest_scores(Tables(spark, root).pair_logprobs)
+    scores = F.struct(*[F.col(f"{side}_logp").alias(side) for side in sides])
+    reference = latest.where("scorer = 'reference'").groupBy("pair_id", "run_id").agg(
+        F.max_by(scores, F.struct("scored_at", "checkpoint_step")).alias("reference"))
+    policy = latest.where("scorer = 'policy'").join(reference, ["pair_id", "run_id"], "left")
+    moved = policy.select("run_id", "checkpoint_step", *[
+        column for side in sides for column in (
+            (F.col(f"{side}_logp") - F.col(f"reference.{side}")).alias(side), F.col(f"{side}_tokens").alias(f"{side}_tokens"))])
+    both = F.col("chosen").isNotNull() & F.col("rejected").isNotNull()
+    counted = moved.select("run_id", "checkpoint_step", *[F.when(both, F.col(name)).alias(name) for name in moved.columns[2:]])
+    return counted.groupBy("run_id", "checkpoint_step").agg(
+        F.count("chosen").alias("pairs"),
+        *[F.avg(side).alias(f"{side}_drift") for side in sides],
+        *[F.avg(F.abs(side)).alias(f"{side}_abs_drift") for side in sides],
+        *[F.try_divide(F.sum(side), F.sum(f"{side}_tokens")).alias(f"{side}_token_drift") for side in sides],
+        F.count_if(F.expr("chosen < 0")).alias("chosen_fell"), F.count_if(F.expr("chosen < 0 and rejected < 0")).alias("both_fell"))
+
+
 def pair_losses(t: Tables) -> DataFrame:
     """DPO terms per policy row whose run has a usable reference row for the pair."""
     latest = latest_scores(t.pair_logprobs, ["chosen_logp", "rejected_logp", "scored_at"])

@@ -10,19 +10,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from alignkit.functions.messages import build_prompt
 from alignkit.functions.rewards import all_boxes, boxed, ground_truth
 from alignkit.functions.text import code_points, unicode_strip
 from alignkit.operators import rollouts as ops
 from alignkit.operators.rollouts import (
+    attach_rewards,
     distinct_rollouts,
     grpo_token_sums,
     kl_sum,
+    problem_labels,
     ref_aligned,
     scored_rollouts,
     solved_counts,
     token_count,
 )
+from alignkit.plans.requests import SOLVER_SYSTEM_PROMPT
 from alignkit.session import scratch_path
+from alignkit.sources.published import publish, read_published
 from alignkit.sources.tables import Tables
 
 
@@ -51,6 +56,48 @@ def score_rollouts(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(scored.schema).parquet(path).select(*scored.columns)
 
 
+def usable_scores(column: str):
+    """Whether an array holds a log-probability for every token: nothing null, NaN or above 0."""
+    return F.forall(column, lambda x: x.isNotNull() & ~F.isnan(x) & (x <= 0))
+
+
+def training_rollouts(t: Tables, eps: float = 1e-4) -> DataFrame:
+    """Every distinct rollout as a trainer reads it, and the ``reason`` why it can't be used, if any.
+
+    Rewards and advantages are those within the whole group, unusable rollouts included.
+    """
+    rollouts = distinct_rollouts(
+        t.rollouts, "run_id", "step", "group_id", "problem_id", "token_ids", "logp_old", "logp_ref",
+        boxed(F.col("completion")).alias("boxed"))
+    labels = problem_labels(t.math_problems, "question", F.lit(True).alias("known"))
+    rows = ops.group_advantages(attach_rewards(rollouts, labels), eps)
+    tokens = token_count()
+    reason = (
+        F.when(F.col("known").isNull(), "unknown_problem")
+        .when(tokens == 0, "no_tokens")
+        .when(token_count("logp_old") != tokens, "old_scores_misaligned")
+        .when(token_count("logp_ref") != tokens, "reference_scores_misaligned")
+        .when(~usable_scores("logp_old"), "old_scores_invalid")
+        .when(~usable_scores("logp_ref"), "reference_scores_invalid")
+    )
+    prompt = build_prompt(F.col("question"), F.lit(SOLVER_SYSTEM_PROMPT))
+    return rows.select("rollout_id", "run_id", "step", "group_id", prompt.alias("prompt"), "token_ids", "logp_old", "logp_ref",
+                       "reward", "advantage", reason.alias("reason"))
+
+
+def grpo_training_set(spark: SparkSession, root: str, place: str | None = None) -> DataFrame:
+    """Publish the table that a trainer needs for online updates, and the rollouts it can't use with the reason.
+
+    Both are one table in one write, by ``usable`` and run: the trainer reads
+    ``usable=true``, and ``usable=false`` is the quarantine. A large run is
+    spread over several files. ``place`` is the folder to publish at (default: a new one).
+    """
+    rollouts = training_rollouts(Tables(spark, root)).withColumn("usable", F.col("reason").isNull())
+    place = place or scratch_path(spark, "online_training")
+    publish(place, {"rollouts": rollouts}, {"rollouts": ["usable", "run_id"]})
+    return read_published(spark, place, "rollouts", rollouts).where("usable").drop("usable", "reason")
+
+
 def pass_at_k(spark: SparkSession, root: str, ks: tuple[int, ...] = (1, 4)) -> DataFrame:
     """Unbiased pass@k per (run, problem): 1 - C(n-c, k) / C(n, k), for n >= k."""
     t = Tables(spark, root)

@@ -19,7 +19,7 @@ from alignkit.functions.messages import (
 )
 from alignkit.functions.text import code_points, ellipsize, normalize_text
 from alignkit.operators.graph import connected_components
-from alignkit.operators.joins import first_distinct
+from alignkit.operators.joins import first_distinct, join_totals
 from alignkit.operators.numbering import dense_row_numbers
 from alignkit.session import checkpoint_root, scratch_path
 from alignkit.sources.tables import MESSAGES, Tables
@@ -232,7 +232,7 @@ def duplicate_conversations(spark: SparkSession, root: str) -> DataFrame:
     checkpoint_root(spark)
     keyed = distinct_samples(s, conversation_digest(F.col("messages")).alias("digest")).checkpoint(eager=True)
     groups = keyed.groupBy("digest").agg(F.min("sample_id").alias("kept_id"), F.count(F.lit(1)).alias("group_size"))
-    return keyed.join(groups.where(F.col("group_size") >= 2), "digest").select("sample_id", "kept_id", "group_size")
+    return join_totals(keyed, groups.where(F.col("group_size") >= 2), "digest").select("sample_id", "kept_id", "group_size")
 
 
 def conversation_clusters(spark: SparkSession, root: str) -> DataFrame:
@@ -258,10 +258,10 @@ def conversation_clusters(spark: SparkSession, root: str) -> DataFrame:
     ).where(F.col("key").isNotNull())
     # Link each sample to the smallest sample sharing a key: a star per key, no pairs.
     hub = keys.groupBy("key").agg(F.min("sample_id").alias("hub"))
-    edges = keys.join(hub, "key").select(F.col("sample_id").alias("src"), F.col("hub").alias("dst"))
+    edges = join_totals(keys, hub, "key").select(F.col("sample_id").alias("src"), F.col("hub").alias("dst"))
     comps = connected_components(s.select(F.col("sample_id").alias("id")), edges)
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return comps.join(sizes, "component").select(
+    return join_totals(comps, sizes, "component").select(
         F.col("id").alias("sample_id"), F.col("component").alias("cluster_id"), "cluster_size"
     )
 

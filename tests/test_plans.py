@@ -19,9 +19,10 @@ NEEDS_PYTHON = {
     "near_duplicate_conversations",  # shingles and MinHash per document
     "tokenize", "decode_completions", "sft_examples",  # tokenizer
     "apply_reward_function",  # user reward function
+    "accuracy_gain_test",  # one exact test per run
 }
 # Single-partition exchanges over one row per task (row numbering offsets) or a one-row total.
-BOUNDED_SINGLE = {"heavy_hitter_problems", "pad_batches", "assign_batches", "combine_distinct"}
+BOUNDED_SINGLE = {"heavy_hitter_problems", "pad_batches", "assign_batches", "combine_distinct", "training_coverage"}
 STREAMS = {"reward_windows_stream", "reward_stream_by_step", "upsert_rollouts"}
 
 
