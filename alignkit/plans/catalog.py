@@ -5,7 +5,7 @@ Each job is a function ``(spark, tables_dir) -> DataFrame``.
 
 from __future__ import annotations
 
-from alignkit.plans import audits, dpo, evaluation, grpo, inference, math, probes, requests, runs, sft
+from alignkit.plans import audits, curation, dpo, evaluation, grpo, inference, math, probes, requests, runs, sft
 from alignkit.streaming import rollouts as streams
 
 JOBS = {
@@ -39,7 +39,11 @@ JOBS = {
     "grpo_training_set": grpo.grpo_training_set,
     "reward_misjudgements": audits.reward_misjudgements,
     "training_coverage": audits.training_coverage,
+    "token_shift": audits.token_shift,
+    "rewarded_chat_set": curation.rewarded_chat_set,
+    "verified_preference_pairs": curation.verified_preference_pairs,
     # math problems
+    "next_round_prompts": curation.next_round_prompts,
     "split_counts": math.split_counts,
     "extract_ground_truth": math.extract_ground_truth,
     "suspect_labels": math.suspect_labels,
@@ -57,6 +61,7 @@ JOBS = {
     "eval_failure_forms": evaluation.eval_failure_forms,
     "evaluation_records": evaluation.evaluation_records,
     "accuracy_gain_test": evaluation.accuracy_gain_test,
+    "gain_breakdown": audits.gain_breakdown,
     # probes
     "identity_shift": probes.identity_shift,
     "probe_before_after": probes.probe_before_after,

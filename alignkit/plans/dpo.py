@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +10,7 @@ from alignkit.functions.objectives import dpo_terms
 from alignkit.functions.text import ellipsize
 from alignkit.operators.joins import first_distinct
 from alignkit.session import scratch_path
+from alignkit.sources.published import latest_version, publish, read_published
 from alignkit.sources.tables import Tables
 
 PAIR_SCORE_KEYS = ["pair_id", "run_id", "scorer", "checkpoint_step"]
@@ -52,13 +52,18 @@ def merge_pair_scores(table: DataFrame | None, updates: DataFrame) -> DataFrame:
     return latest_scores(combined)
 
 
-def latest_pair_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Merge all pair scores into a pair-score table, keeping the latest per key."""
-    t = Tables(spark, root)
-    path = scratch_path(spark, "pair_scores")
-    merge_pair_scores(None, t.pair_logprobs).write.mode("errorifexists").parquet(path)
-    table = spark.read.parquet(path)
-    return table.select(
+def latest_pair_scores(spark: SparkSession, root: str, place: str | None = None) -> DataFrame:
+    """Merge all pair scores into the pair-score table at ``place``, keeping the latest per key.
+
+    Without a table there, or without a ``place``, a new one is made. A merge
+    that stops leaves the table as it was.
+    """
+    scores = Tables(spark, root).pair_logprobs
+    place = place or scratch_path(spark, "pair_scores")
+    like = merge_pair_scores(None, scores)
+    before = read_published(spark, place, "scores", like) if latest_version(spark, place)[0] else None
+    publish(place, {"scores": merge_pair_scores(before, scores)})
+    return read_published(spark, place, "scores", like).select(
         *PAIR_SCORE_KEYS, "chosen_logp", "rejected_logp", "scored_at", (F.col("n_rows") - 1).alias("rescored")
     )
 
@@ -169,24 +174,16 @@ def split_pairs(pairs: DataFrame) -> DataFrame:
     return base.select("pair_id", "split", "prompt", "chosen", "rejected", "n_prompt", status.alias("status"))
 
 
-def write_dpo_training_set(split: DataFrame, path: str) -> tuple[str, str]:
-    """Write ``ok`` pairs as the training table and the flagged ones beside it, from one pass."""
-    split = split.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        split.where(F.col("status") == "ok").write.mode("errorifexists").partitionBy("split").parquet(f"{path}/train")
-        split.where(F.col("status") != "ok").write.mode("errorifexists").parquet(f"{path}/flagged")
-    finally:
-        split.unpersist()
-    return f"{path}/train", f"{path}/flagged"
-
-
-def dpo_training_set(spark: SparkSession, root: str) -> DataFrame:
-    """Split every distinct pair, write the training table of ok pairs, keep flagged ones."""
-    t = Tables(spark, root)
-    split = split_pairs(t.distinct("preference_pairs"))
-    train, flagged = write_dpo_training_set(split, scratch_path(spark, "dpo_training_set"))
-    cols = ["pair_id", "split", "prompt", "chosen", "rejected", "n_prompt", "status"]
-    return spark.read.parquet(train).select(*cols).unionByName(spark.read.parquet(flagged).select(*cols))
+def dpo_training_set(spark: SparkSession, root: str, place: str | None = None) -> DataFrame:
+    """Split every distinct pair into prompt and continuations, and publish them by status.
+
+    A trainer reads ``status=ok``; the flagged pairs lie beside it. ``place`` is
+    the folder to publish at (default: a new one).
+    """
+    pairs = split_pairs(Tables(spark, root).distinct("preference_pairs"))
+    place = place or scratch_path(spark, "dpo_training_set")
+    publish(place, {"pairs": pairs}, {"pairs": ["status", "split"]})
+    return read_published(spark, place, "pairs", pairs)
 
 
 def preview_pairs(spark: SparkSession, root: str, n: int = 3) -> DataFrame:

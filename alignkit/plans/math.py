@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alignkit.functions.messages import build_prompt, last_message
 from alignkit.functions.rewards import GROUND_TRUTH_PATTERN, ground_truth
 from alignkit.functions.text import PY_SPACE, ellipsize, normalize_text
+from alignkit.operators.rollouts import problem_labels
 from alignkit.session import scratch_path
 from alignkit.sources.tables import Tables
 
@@ -29,21 +30,22 @@ def split_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def suspect_labels(spark: SparkSession, root: str) -> DataFrame:
-    """Problems whose label is missing or likely cut short by the answer format."""
-    m = Tables(spark, root).math_problems
-    gt = ground_truth(F.col("answer"))
+def label_fault() -> Column:
+    """Why the label of a problem's ``answer`` is missing or likely cut short, or null when it is sound."""
     cut = F.regexp_extract(F.col("answer"), CUT_LABEL_PATTERN, 1) != ""
     repeated = F.regexp_count(F.col("answer"), F.lit("####")) > 1
-    reason = (
+    return (
         F.when(F.col("answer").isNull(), "no_answer")
-        .when(gt.isNull(), "no_label")
+        .when(ground_truth(F.col("answer")).isNull(), "no_label")
         .when(cut, "cut")
         .when(repeated, "repeated")
     )
-    return m.select("problem_id", "split", gt.alias("ground_truth"), reason.alias("reason")).where(
-        F.col("reason").isNotNull()
-    )
+
+
+def suspect_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Problems whose label is missing or likely cut short by the answer format."""
+    labelled = problem_labels(Tables(spark, root).math_problems, "split", "answer")
+    return labelled.select("problem_id", "split", "ground_truth", label_fault().alias("reason")).where(F.col("reason").isNotNull())
 
 
 def take_first_problems(math_problems: DataFrame, split: str, n: int) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +21,7 @@ from alignkit.operators.graph import connected_components
 from alignkit.operators.joins import first_distinct, join_totals
 from alignkit.operators.numbering import dense_row_numbers
 from alignkit.session import checkpoint_root, scratch_path
+from alignkit.sources.published import publish, read_published
 from alignkit.sources.tables import MESSAGES, Tables
 from alignkit.sources.tables import read_split as read_table_split
 
@@ -156,35 +156,21 @@ def validate_samples(samples: DataFrame) -> DataFrame:
     return samples.dropDuplicates(["sample_id"]).withColumn("reason", invalid_reason(F.col("messages")))
 
 
-def curated(validated: DataFrame) -> DataFrame:
-    """Valid samples with roles normalized and the number of turns."""
-    return validated.where(F.col("reason").isNull()).select(
-        "sample_id", "split", "source", normalize_roles(F.col("messages")).alias("messages"),
-        F.array_size("messages").cast("int").alias("n_turns"), "ingested_at",
-    )
-
-
-def write_curated(validated: DataFrame, path: str) -> tuple[str, str]:
-    """Write valid samples partitioned by split, and invalid sample ids with a reason.
+def ingest_chat_samples(spark: SparkSession, root: str, place: str | None = None) -> DataFrame:
+    """Validate the chat samples and publish one curated row per valid one, with invalid ones in quarantine.
 
-    Both outputs come from one de-duplicated pass, kept while they are written.
+    Both are one table in one write, by ``valid`` and split; a rerun at the same
+    ``place`` (default: a new folder) replaces it. Curated messages have their
+    roles normalized; quarantined ones are as they came, with a reason.
     """
-    validated = validated.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        curated(validated).write.mode("errorifexists").partitionBy("split").parquet(f"{path}/curated")
-        validated.where(F.col("reason").isNotNull()).select("sample_id", "reason").write.mode(
-            "errorifexists"
-        ).parquet(f"{path}/quarantine")
-    finally:
-        validated.unpersist()
-    return f"{path}/curated", f"{path}/quarantine"
-
-
-def ingest_chat_samples(spark: SparkSession, root: str) -> DataFrame:
-    """Validate the chat samples, quarantine bad ones, write one curated row per sample."""
-    validated = validate_samples(Tables(spark, root).chat_samples)
-    good, _ = write_curated(validated, scratch_path(spark, "chat_ingest"))
-    return spark.read.parquet(good).select(*CURATED_COLUMNS)
+    checked = validate_samples(Tables(spark, root).chat_samples)
+    valid = F.col("reason").isNull()
+    samples = checked.select(
+        "sample_id", "split", "source", F.when(valid, normalize_roles(F.col("messages"))).otherwise(F.col("messages")).alias("messages"),
+        F.array_size("messages").cast("int").alias("n_turns"), "ingested_at", "reason", valid.alias("valid"))
+    place = place or scratch_path(spark, "chat_ingest")
+    publish(place, {"samples": samples}, {"samples": ["valid", "split"]})
+    return read_published(spark, place, "samples", samples).where("valid").select(*CURATED_COLUMNS)
 
 
 def training_texts(samples: DataFrame, split: str = "train") -> DataFrame:

@@ -64,12 +64,15 @@ def test_ingest_quarantines_each_invalid_sample_once(spark, odd):
 
     import pyarrow.parquet as pq
 
-    from alignkit.plans.sft import validate_samples, write_curated
+    from alignkit.plans.sft import ingest_chat_samples
+    from alignkit.sources.published import read_published
 
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/ingest"
-    good, bad = write_curated(validate_samples(Tables(spark, odd).chat_samples), path)
-    curated = {r["sample_id"] for r in spark.read.parquet(good).collect()}
-    quarantined = [(r["sample_id"], r["reason"]) for r in spark.read.parquet(bad).collect()]
+    for _ in range(2):  # a rerun gives the same table
+        good = ingest_chat_samples(spark, odd, path)
+    curated = {r["sample_id"] for r in good.collect()}
+    written = read_published(spark, path, "samples", spark.createDataFrame([], "sample_id long, reason string, valid boolean"))
+    quarantined = [(r["sample_id"], r["reason"]) for r in written.where("not valid").collect()]
     assert len(quarantined) == len({s for s, _ in quarantined})
 
     def reason(messages):
