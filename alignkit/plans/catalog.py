@@ -6,6 +6,7 @@ Each job is a function ``(spark, tables_dir) -> DataFrame``.
 from __future__ import annotations
 
 from alignkit.plans import audits, curation, dpo, evaluation, grpo, inference, math, probes, requests, runs, sft
+from alignkit.streaming import groups
 from alignkit.streaming import rollouts as streams
 
 JOBS = {
@@ -106,4 +107,5 @@ JOBS = {
     "reward_windows_stream": streams.reward_windows_stream,
     "reward_stream_by_step": streams.reward_stream_by_step,
     "upsert_rollouts": streams.upsert_rollouts,
+    "ready_groups_stream": groups.ready_groups_stream,
 }

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from alignkit.functions.messages import build_prompt, last_message
 from alignkit.functions.rewards import GROUND_TRUTH_PATTERN, ground_truth
 from alignkit.functions.text import PY_SPACE, ellipsize, normalize_text
+from alignkit.operators.joins import first_distinct
 from alignkit.operators.rollouts import problem_labels
 from alignkit.session import scratch_path
-from alignkit.sources.tables import Tables
+from alignkit.sources.tables import COPY_KEYS, Tables, read_split
 
 # Default system prompt of the online-training prompt set.
 MATH_SYSTEM_PROMPT = (
@@ -58,9 +59,15 @@ def take_first_problems(math_problems: DataFrame, split: str, n: int) -> DataFra
     )
 
 
-def take_first(spark: SparkSession, root: str, split: str = "train", n: int = 10) -> DataFrame:
-    """The first N problems of a split in id order, as a small subset is cut."""
-    return take_first_problems(Tables(spark, root).math_problems, split, n)
+def take_first(spark: SparkSession, root: str, split: str = "train", n: int = 10, table: str = "math_problems") -> DataFrame:
+    """The first N problems of a split in id order, as a small subset is cut.
+
+    ``table`` may also name the chat samples or preference pairs, whose repeated
+    rows count once.
+    """
+    if table == "math_problems":
+        return take_first_problems(Tables(spark, root).math_problems, split, n)
+    return first_distinct(read_split(spark, root, split, table), COPY_KEYS[table], n)
 
 
 def prompt_set(math_problems: DataFrame, system_prompt: str = MATH_SYSTEM_PROMPT) -> DataFrame:

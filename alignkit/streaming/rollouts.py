@@ -99,10 +99,14 @@ def run_reward_windows(
     return _window_rows(closed).unionByName(_window_rows(open_windows(spark, checkpoint)))
 
 
-def reward_windows_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Hourly mean reward per online run by sampling time, accepting rows two days late."""
+def reward_windows_stream(spark: SparkSession, root: str, place: str | None = None) -> DataFrame:
+    """Hourly mean reward per online run by sampling time, accepting rows two days late.
+
+    A second call with the same ``place`` resumes there and reads only new files
+    (default: a new folder).
+    """
     labels = problem_labels(Tables(spark, root).math_problems)
-    base = scratch_path(spark, "reward_windows")
+    base = place or scratch_path(spark, "reward_windows")
     return run_reward_windows(spark, stream_path(root, "rollouts"), labels, f"{base}/table", f"{base}/checkpoint")
 
 
@@ -133,10 +137,14 @@ def run_reward_by_step(
     )
 
 
-def reward_stream_by_step(spark: SparkSession, root: str) -> DataFrame:
-    """Streaming monitor of completions and mean boxed reward per run and step."""
+def reward_stream_by_step(spark: SparkSession, root: str, place: str | None = None) -> DataFrame:
+    """Streaming monitor of completions and mean boxed reward per run and step.
+
+    A second call with the same ``place`` resumes there and reads only new files
+    (default: a new folder).
+    """
     labels = problem_labels(Tables(spark, root).math_problems)
-    base = scratch_path(spark, "reward_by_step")
+    base = place or scratch_path(spark, "reward_by_step")
     return run_reward_by_step(spark, stream_path(root, "rollouts"), labels, f"{base}/table", f"{base}/checkpoint")
 
 
@@ -197,9 +205,13 @@ def run_rollout_upsert(
     return spark.read.parquet(table).select(*TABLE_COLUMNS)
 
 
-def upsert_rollouts(spark: SparkSession, root: str) -> DataFrame:
-    """Merge all rollouts into the keyed rollout table, quarantining inconsistent rows."""
-    base = scratch_path(spark, "rollout_table")
+def upsert_rollouts(spark: SparkSession, root: str, place: str | None = None) -> DataFrame:
+    """Merge all rollouts into the keyed rollout table, quarantining inconsistent rows.
+
+    A second call with the same ``place`` resumes there and reads only new files
+    (default: a new folder).
+    """
+    base = place or scratch_path(spark, "rollout_table")
     return run_rollout_upsert(
         spark, stream_path(root, "rollouts"), f"{base}/table", f"{base}/quarantine", f"{base}/checkpoint"
     )

@@ -54,3 +54,18 @@ def odd() -> str:
     if not path.is_dir():
         pytest.skip(f"no odd-rows copy of the tables in {path.parent}")
     return str(path)
+
+
+@pytest.fixture
+def write(spark, tmp_path):
+    """Writes rows, given as dictionaries, as tables of one folder; columns left out are null."""
+
+    from alignkit.sources.tables import SCHEMAS, table_path
+
+    def tables(**rows: list[dict]) -> str:
+        for name, schema in SCHEMAS.items():
+            full = [tuple(row.get(field) for field in schema.names) for row in rows.get(name, [])]
+            spark.createDataFrame(full, schema).write.parquet(table_path(str(tmp_path), name))
+        return str(tmp_path)
+
+    return tables

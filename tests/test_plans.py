@@ -23,7 +23,7 @@ NEEDS_PYTHON = {
 }
 # Single-partition exchanges over one row per task (row numbering offsets) or a one-row total.
 BOUNDED_SINGLE = {"heavy_hitter_problems", "pad_batches", "assign_batches", "combine_distinct", "training_coverage"}
-STREAMS = {"reward_windows_stream", "reward_stream_by_step", "upsert_rollouts"}
+STREAMS = {"reward_windows_stream", "reward_stream_by_step", "upsert_rollouts", "ready_groups_stream"}
 
 
 def formatted_plan(df) -> str:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from alignkit.operators.rollouts import problem_labels
 from alignkit.sources.tables import Tables
+from alignkit.streaming.groups import run_ready_groups
 from alignkit.streaming.rollouts import run_reward_by_step, run_reward_windows, run_rollout_upsert
 from tests.oracle import compare, reference_sql
 
@@ -53,6 +54,10 @@ def test_streams_resume_without_double_counting(spark, sf001):
         table = run_rollout_upsert(
             spark, source, f"{scratch}/table", f"{scratch}/quarantine", f"{scratch}/table_ck", max_files_per_trigger=1
         )
+        ready = run_ready_groups(
+            spark, source, Tables(spark, sf001).model_runs, labels, f"{scratch}/ready", f"{scratch}/ready_ck", max_files_per_trigger=1
+        )
+    assert compare(ready, sf001, reference_sql("ready_groups_stream")) == []
     assert compare(by_step, sf001, reference_sql("reward_stream_by_step")) == []
     assert compare(windows, sf001, reference_sql("reward_windows_stream")) == []
     assert compare(table, sf001, reference_sql("upsert_rollouts")) == []
