@@ -15,7 +15,7 @@ fixed size.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from zlib import crc32
 
 import numpy as np
@@ -41,6 +41,9 @@ MOST, HALF = 0.75, 0.5
 SPREAD = 0.7
 CLOSE = HALF * (1 - 0.5 / QUARTERS) * SPREAD
 
+# Words in which passages start that are compared with the same items; a multiple of every step.
+STRETCH = 512
+
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 _SPLITS = 16
 
@@ -59,7 +62,7 @@ class Terms(dict):
         self[word] = column = crc32(word) % TERMS
         return column
 
-    def of(self, words: list[bytes]) -> np.ndarray:
+    def of(self, words: Collection[bytes]) -> np.ndarray:
         return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
 
 
@@ -89,7 +92,7 @@ def word_weights(docs: DataFrame) -> np.ndarray:
         for batch in batches:
             for text in batch["text"]:
                 here = np.zeros(TERMS, bool)
-                here[terms.of(plain_words(text))] = True
+                here[terms.of(set(plain_words(text)))] = True
                 found[:TERMS] += here
             found[TERMS] += len(batch)
         yield _pieces(found)
@@ -200,18 +203,20 @@ class Item:
 
 
 class Contents:
-    """The terms of some items, to rule out items of which a text lacks over half the words."""
+    """The words of some items, to rule out items of which a text lacks over half the words."""
 
-    def __init__(self, items: list[Item], terms: Terms):
-        self.sizes = np.array([len(x.words) for x in items])
-        self.table = np.full((self.sizes.max(), len(items)), TERMS)  # no text has the last term
+    def __init__(self, items: list[Item]):
+        self.numbers = {word: n for n, word in enumerate(dict.fromkeys(word for item in items for word in item.words))}
+        self.known = frozenset(self.numbers)
+        self.sizes = np.array([len(x.words) for x in items], np.int64)
+        self.table = np.full((self.sizes.max(initial=0), len(items)), len(self.numbers))  # no text has the last number
         for i, item in enumerate(items):
-            self.table[:len(item.words), i] = terms.of(item.words)
+            self.table[:len(item.words), i] = [self.numbers[word] for word in item.words]
 
-    def half_in(self, ids: np.ndarray) -> np.ndarray:
-        """For each item, whether the text may hold HALF of its words."""
-        present = np.zeros(TERMS + 1, np.uint8)
-        present[ids] = 1
+    def half_in(self, words: list[bytes]) -> np.ndarray:
+        """For each item, whether the words hold HALF of its own."""
+        present = np.zeros(len(self.numbers) + 1, np.uint8)
+        present[[self.numbers[word] for word in self.known.intersection(words)]] = 1
         return present[self.table].sum(axis=0) >= HALF * self.sizes
 
 
@@ -254,44 +259,54 @@ def _searcher(shared_space, known: list[Item]):
         space, terms = shared_space.value, Terms()
         sides = []
         for length in LENGTHS:
-            own = [x for x in known if next(n for n in LENGTHS if n <= len(x.words)) == length]
-            vectors = [passage_vectors(terms.of(x.words), space, (length,))[0] for x in own]
-            if own:
+            numbers = [n for n, x in enumerate(known) if next(n for n in LENGTHS if n <= len(x.words)) == length]
+            vectors = [passage_vectors(terms.of(known[n].words), space, (length,))[0] for n in numbers]
+            if numbers:
                 # Scaled so that a perfect copy scores 1 however much of the item the space holds.
                 scaled = np.concatenate(vectors)
                 scaled = scaled / ((scaled**2).sum(axis=1, keepdims=True) + 1e-9)
-                sides.append((length, scaled, np.repeat(np.arange(len(own)), list(map(len, vectors))), own, Contents(own, terms)))
+                sides.append((length, scaled, np.repeat(numbers, list(map(len, vectors)))))
         lengths = tuple(length for length, *_ in sides)
+        contents = Contents(known)
         longest = max((len(x.words) for x in known), default=0)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["id"].astype("object"), batch["text"]):
                 words = plain_words(text)
-                ids = terms.of(words)
                 best: dict[int, tuple] = {}
-                for (length, vectors, owners, own, contents), passages in zip(sides, passage_vectors(ids, space, lengths)):
-                    possible = np.flatnonzero(contents.half_in(ids)[owners])
-                    if not len(possible) or not len(passages):
-                        continue
-                    # An item's own passages are neighbours; the closest one counts.
-                    asked, firsts = np.unique(owners[possible], return_index=True)
-                    near = np.maximum.reduceat(passages @ vectors[possible].T, firsts, axis=1)
-                    at, step = -1, step_of(length)
-                    for p, v in zip(*(x.tolist() for x in np.nonzero(near >= CLOSE))):
-                        item = own[asked[v]]
-                        size = len(item.words)
-                        if p != at:
-                            at, there = p, set(words[max(0, p * step - longest):p * step + length + longest])
-                        # No more words can be in order than occur at all.
-                        if sum(map(there.__contains__, item.words)) < HALF * size:
-                            continue
-                        region = words[max(0, p * step - size):p * step + length + size]
-                        overlap = item.overlap(region)
-                        if overlap < HALF or best.get(item.item_id, (0, 0)) >= (overlap, near[p, v]):
+                # Items are ruled out stretch by stretch, by the words in reach of the passages that start there.
+                stretches = []
+                for start in range(0, len(words), STRETCH):
+                    possible = contents.half_in(words[max(0, start - longest):start + STRETCH + LENGTHS[0] + longest])
+                    if possible.any():
+                        stretches.append((start, possible))
+                vectors_by_length = passage_vectors(terms.of(words), space, lengths) if stretches else []
+                for (length, vectors, owners), passages in zip(sides, vectors_by_length):
+                    step = step_of(length)
+                    for start, possible in stretches:
+                        here = passages[start // step:(start + STRETCH) // step]
+                        wanted = np.flatnonzero(possible[owners])
+                        if not len(wanted) or not len(here):
                             continue
-                        answer = bool(item.answer) and b" " + item.answer + b" " in b" " + b" ".join(region) + b" "
-                        if overlap >= MOST or answer:
-                            best[item.item_id] = (overlap, float(near[p, v]), answer)
+                        # An item's own passages are neighbours; the closest one counts.
+                        asked, firsts = np.unique(owners[wanted], return_index=True)
+                        near = np.maximum.reduceat(here @ vectors[wanted].T, firsts, axis=1)
+                        at = -1
+                        for p, v in zip(*(x.tolist() for x in np.nonzero(near >= CLOSE))):
+                            item, place = known[asked[v]], start + p * step
+                            size = len(item.words)
+                            if p != at:
+                                at, there = p, set(words[max(0, place - longest):place + length + longest])
+                            # No more words can be in order than occur at all.
+                            if sum(map(there.__contains__, item.words)) < HALF * size:
+                                continue
+                            region = words[max(0, place - size):place + length + size]
+                            overlap = item.overlap(region)
+                            if overlap < HALF or best.get(item.item_id, (0, 0)) >= (overlap, near[p, v]):
+                                continue
+                            answer = bool(item.answer) and b" " + item.answer + b" " in b" " + b" ".join(region) + b" "
+                            if overlap >= MOST or answer:
+                                best[item.item_id] = (overlap, float(near[p, v]), answer)
                 rows += [(doc_id, item, *found) for item, found in best.items()]
             yield pd.DataFrame(rows, columns=["id", "item", "overlap", "cosine", "answer_found"]).astype({"id": "Int64"})
 
