@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alignkit.llm.tables import benchmark, documents
+from alignkit.llm.tables import benchmark, documents, row_key
 from alignkit.session import ship_package
 
 TERMS = 1 << 14
@@ -319,6 +319,12 @@ def leaks_in_corpus(spark: SparkSession, root: str) -> DataFrame:
 
 
 def without_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents that contain no benchmark item."""
-    leaking = find_leaks(docs, benchmark(spark, root)).select("doc_id").distinct()
-    return docs.join(leaking, "doc_id", "left_anti").select(*docs.columns)
+    """The documents that contain no benchmark item.
+
+    Rows are judged by id and text: repeated rows go or stay together, rows
+    without an id can go too, and an id given to several texts loses only those
+    that contain an item. Null and empty texts stay.
+    """
+    keyed = docs.withColumn("row_key", row_key())
+    leaking = find_leaks(keyed, benchmark(spark, root), id_col="row_key").select("row_key").distinct()
+    return keyed.join(leaking, "row_key", "left_anti").select(*docs.columns)

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alignkit.llm.tables import documents
+from alignkit.llm.tables import documents, row_key
 from alignkit.operators.graph import connected_components
 from alignkit.session import checkpoint_root, ship_package
 
@@ -234,6 +234,12 @@ def group_corpus(spark: SparkSession, root: str) -> DataFrame:
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents with one of each near-duplicate group: that with the smallest id."""
-    copies = near_duplicate_groups(docs).where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """The documents with one of each near-duplicate group, whichever has the smallest row key.
+
+    Texts without words (null ones too) are one group. Rows are judged by id and
+    text: of repeated rows one stays, rows without an id count like others, and
+    an id given to several texts keeps those that are copies of nothing.
+    """
+    keyed = docs.withColumn("row_key", row_key())
+    copies = near_duplicate_groups(keyed, id_col="row_key").where("row_key != component_id").select("row_key")
+    return keyed.join(copies, "row_key", "left_anti").dropDuplicates(["row_key"]).select(*docs.columns)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from alignkit.sources.tables import table_path
 
@@ -20,6 +21,15 @@ def benchmark(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(BENCHMARK).parquet(table_path(root, "benchmark"))
 
 
+def row_key() -> Column:
+    """A number for a document's id and text together, never null.
+
+    Rows with the same id but other texts, and rows without an id, can so be
+    told apart; only equal rows share a key.
+    """
+    return F.xxhash64("doc_id", "text")
+
+
 def words(text: str | None) -> list[bytes]:
     """UTF-8 words of a text: runs without space, tab, newline, VT, FF or CR (null: none).
 
