@@ -53,10 +53,11 @@ def latest_version(spark: SparkSession, place: str) -> tuple[int, str | None]:
     return versions.orderBy(F.desc("number"), "version").first() or (0, None)
 
 
-def read_published(spark: SparkSession, place: str, name: str, like: DataFrame) -> DataFrame:
-    """One table of the version in force, with the columns and types of ``like``."""
+def read_published(spark: SparkSession, place: str, name: str, like: DataFrame | None = None) -> DataFrame:
+    """One table of the version in force, with the columns and types of ``like`` if given."""
     place = place.rstrip("/")
     _, version = latest_version(spark, place)
     if version is None:
         raise FileNotFoundError(f"nothing is published at {place}")
-    return spark.read.schema(like.schema).parquet(f"{place}/tables-{version}/{name}").select(*like.columns)
+    path = f"{place}/tables-{version}/{name}"
+    return spark.read.parquet(path) if like is None else spark.read.schema(like.schema).parquet(path).select(*like.columns)
