@@ -30,7 +30,9 @@ def join_totals(rows: DataFrame, totals: DataFrame, keys: str | list[str], how:
     of their own, which adaptive execution can join to parts of a hot key.
     """
     checkpoint_root(rows.sparkSession)
-    return rows.join(totals.checkpoint(), keys, how)
+    stored = totals.checkpoint()
+    # A stored table keeps its columns' identities, which the rows share; aliases give it new ones.
+    return rows.join(stored.select(*[F.col(name).alias(name) for name in stored.columns]), keys, how)
 
 
 def first_distinct(df: DataFrame, key: str, n: int) -> DataFrame:
