@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
@@ -39,6 +40,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # The vocabulary's one added token, with the id after all ranks; texts may hold it.
 ADDED = "<|endoftext|>"
 END_OF_DOCUMENT = 1
+# White space as SPLIT means it, in runs too long for that pattern's look-ahead to step back through.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{50000,}")
 # Cost of a cut, in tokens of padding.
 SENTENCE_CUT = 8
 INNER_CUT = 24
@@ -48,10 +51,15 @@ INNER_STEP = 64
 PLAN_TOKENS = 1 << 20
 
 
+def read_ranks(path: str) -> dict[bytes, int]:
+    """The tokens of a rank file and their ranks."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, Path(path).read_bytes().splitlines())}
+
+
 @lru_cache(maxsize=1)
 def tokenizer(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     """The encoder for a rank file, and for each token id whether it ends a sentence."""
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, Path(path).read_bytes().splitlines())}
+    ranks = read_ranks(path)
     added = {ADDED: max(ranks.values()) + 1}
     ends = np.zeros(len(ranks) + len(added), bool)
     for token, rank in ranks.items():
@@ -59,6 +67,30 @@ def tokenizer(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added), ends
 
 
+@lru_cache(maxsize=1)
+def space_tokenizer(path: str) -> tiktoken.Encoding:
+    """An encoder with the same ranks that takes a run of white space as one piece."""
+    return tiktoken.Encoding("byte-bpe-space", pat_str=r"\s+", mergeable_ranks=read_ranks(path), special_tokens={})
+
+
+def encode(text: str, path: str) -> list[int]:
+    """The token ids of a text, whatever the length of its runs of white space.
+
+    A run is one piece up to its last character, which goes with the word that
+    follows; before the added token or the text's end, all of it is one piece.
+    """
+    encoder, _ = tokenizer(path)
+    ids, at = [], 0
+    for run in LONG_SPACE.finditer(text):
+        start, end = run.span()
+        if end < len(text) and not text.startswith(ADDED, end):
+            end -= 1
+        ids += encoder.encode(text[at:start], allowed_special="all")
+        ids += space_tokenizer(path).encode_ordinary(text[start:end])
+        at = end
+    return ids + encoder.encode(text[at:], allowed_special="all")
+
+
 def choose_cuts(places: np.ndarray, penalty: np.ndarray, length: int) -> list[int]:
     """Indices of ``places`` (sorted token positions, first 0) to cut at, the last one included.
 
@@ -157,11 +189,11 @@ def pack_documents(
         return out if with_tokens else out.drop(columns="input_ids")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, ends = tokenizer(SparkFiles.get(ranks_name))
-        packer = Packer(length, ends, TaskContext.get().partitionId() << 32)
+        ranks = SparkFiles.get(ranks_name)
+        packer = Packer(length, tokenizer(ranks)[1], TaskContext.get().partitionId() << 32)
         for batch in batches:
             for doc_id, text in zip(batch["id"].astype("object"), batch["text"]):
-                ids = encoder.encode(text, allowed_special="all") if text else []
+                ids = encode(text, ranks) if text else []
                 packer.add(doc_id, np.array([*ids, END_OF_DOCUMENT], "<u4"))
                 if packer.waiting >= PLAN_TOKENS:
                     yield frame(packer.pack(last=False))
