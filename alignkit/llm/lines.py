@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alignkit.llm.tables import documents
+from alignkit.operators.joins import join_totals
 from alignkit.session import checkpoint_root, ship_package
 
 _SPACE = " \t\n\x0b\x0c\r"
@@ -126,7 +127,7 @@ def drop_shared_lines(
     held = ids.mapInPandas(suspects, "id long, key binary").checkpoint(eager=True)
     shared = held.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("keeper")).where(F.col("n") >= min_docs)
     drops = (
-        held.join(shared, "key").where(F.col("id") != F.col("keeper")).groupBy("id")
+        join_totals(held, shared, "key").where(F.col("id") != F.col("keeper")).groupBy("id")
         .agg(F.collect_set("key").alias("keys"))
     )
 
