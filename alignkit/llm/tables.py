@@ -9,6 +9,7 @@ from alignkit.sources.tables import table_path
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 BENCHMARK = "item_id long, text string"
+LABELS = "doc_id long, quality int, toxic int"
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -21,6 +22,11 @@ def benchmark(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(BENCHMARK).parquet(table_path(root, "benchmark"))
 
 
+def labels(spark: SparkSession, root: str) -> DataFrame:
+    """The ``labels`` table of a folder, with its declared schema."""
+    return spark.read.schema(LABELS).parquet(table_path(root, "labels"))
+
+
 def row_key() -> Column:
     """A number for a document's id and text together, never null.
 
