@@ -9,7 +9,7 @@ import pytest
 import corpus_pipeline
 from alignkit.llm.decontamination import without_leaks
 from alignkit.llm.simhash import one_of_each
-from alignkit.llm.tables import BENCHMARK, DOCUMENTS
+from alignkit.llm.tables import BENCHMARK, DOCUMENTS, LABELS
 
 ITEM = "the small river runs past seven quiet mills before it meets the grey harbour of the old northern town"
 
@@ -26,6 +26,7 @@ def table(spark, rows):
 @pytest.fixture
 def root(spark, tmp_path) -> str:
     spark.createDataFrame([(1, ITEM), (2, None)], BENCHMARK).write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame([], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
     return str(tmp_path)
 
 
