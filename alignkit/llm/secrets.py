@@ -177,10 +177,12 @@ def span_list(spans: Column) -> Column:
 def scan_corpus(spark: SparkSession, root: str) -> DataFrame:
     """Likely secrets in every document: counts per known form, a digest of those, and all spans."""
     found = find_secrets(documents(spark, root))
-    counts = [
-        F.array_size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
-        for k, (name, *_) in enumerate(KNOWN_FORMS)
-    ]
+
+    def count(kind: int) -> Column:
+        # A second parameter of the inner function would be the span's place in the array.
+        return F.array_size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+    counts = [count(kind).alias(f"n_{name}") for kind, (name, *_) in enumerate(KNOWN_FORMS)]
     known = F.filter("spans", lambda s: s["kind"] < len(KNOWN_FORMS))
     return found.select(
         "doc_id", *counts, F.sha2(span_list(known), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans")
