@@ -17,7 +17,7 @@ from collections import Counter
 
 import pandas as pd
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from alignkit.llm.tables import documents, labels, words
@@ -38,6 +38,7 @@ WIDE_BANDS = [
 # A band is learned from at least this many labelled texts; up to this share of them may lie below it.
 LEAST_TEXTS = 100
 BELOW = 0.005
+STEPS = 10_000
 CHUNK_BYTES = 2_048
 # A document fails when more than this share of its whole chunks fails.
 BAD_CHUNKS = 0.3
@@ -104,12 +105,14 @@ def measure(text: str | None, compressor: zstandard.ZstdCompressor, bands: list[
     )
 
 
-def learn_bands(docs: DataFrame, labels: DataFrame, max_labels: int = 10_000) -> list[tuple]:
+def learn_bands(docs: DataFrame, labels: DataFrame) -> list[tuple]:
     """The bands with their lower ends raised to what documents labelled good compress to.
 
-    ``labels`` has ``doc_id`` and ``quality`` (1: good). At most ``max_labels``
-    good ones are used, chosen by the hash of their id; their texts are found by
-    a broadcast of these ids, so no text is shuffled. A band with fewer than
+    ``labels`` has ``doc_id`` and ``quality`` (1: good). Every document labelled
+    good counts. Texts are compressed where they are read, so only ids and ratios
+    are shuffled. Ratios are counted in steps of 1 / ``STEPS``, and the largest
+    ratio in a step stands for it, so the result does not depend on the order of
+    rows and the counts stay small. A band with fewer than
     ``LEAST_TEXTS`` texts, and every upper end, stays as it is. Labels and
     documents without an id, and texts under 10 words, teach nothing.
     """
@@ -125,11 +128,15 @@ def learn_bands(docs: DataFrame, labels: DataFrame, max_labels: int = 10_000) ->
         return pd.DataFrame(rows, columns=["start", "ratio"])
 
     good = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
-    chosen = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labels)
-    texts = docs.select("doc_id", "text").where(F.size(F.split("text", r"\s+", 10)) >= 10).join(F.broadcast(chosen), "doc_id")
-    least = texts.select(compressed("text").alias("c")).groupBy("c.start").agg(
-        F.count(F.lit(1)).alias("n"), F.percentile_approx("c.ratio", BELOW, 10_000).alias("least")
-    ).where(F.col("n") >= LEAST_TEXTS)
+    texts = docs.where("doc_id is not null").where(F.size(F.split("text", r"\s+", 10)) >= 10)
+    ratios = texts.select("doc_id", compressed("text").alias("c")).join(good, "doc_id").select("c.*")
+    steps = ratios.groupBy("start", F.floor(F.col("ratio") * STEPS).alias("step")).agg(
+        F.count(F.lit(1)).alias("n"), F.max("ratio").alias("ratio")
+    )
+    band = Window.partitionBy("start")
+    least = steps.select(
+        "start", "ratio", F.sum("n").over(band).alias("n"), F.sum("n").over(band.orderBy("step")).alias("upto")
+    ).where((F.col("n") >= LEAST_TEXTS) & (F.col("upto") >= BELOW * F.col("n"))).groupBy("start").agg(F.min("ratio").alias("least"))
     learned = {row["start"]: row["least"] for row in least.collect()}  # at most one row per band
     return [(start, max(low, learned.get(start, low)), high) for start, low, high in WIDE_BANDS]
 
