@@ -22,6 +22,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -66,6 +67,26 @@ def default_tokenizer() -> TokenizerFile:
     return TokenizerFile(path)
 
 
+# Characters or token ids that a Python worker handles at a time. Python needs some hundred bytes for each.
+CHUNK = 250_000
+
+
+def chunks(sizes: Sequence[int], most: int = CHUNK) -> Iterator[slice]:
+    """Slices of rows in a row whose sizes add up to at most ``most``; a larger row is alone.
+
+    An Arrow batch has thousands of rows, whatever their length; in chunks, a
+    worker's memory does not depend on how many long rows a batch holds.
+    """
+    first = total = 0
+    for i, size in enumerate(sizes):
+        if i > first and total + size > most:
+            yield slice(first, i)
+            first, total = i, 0
+        total += size
+    if len(sizes) > first:
+        yield slice(first, len(sizes))
+
+
 # ---------------------------------------------------------------- tokenizer jobs
 
 def tokenize(df: DataFrame, text_col: str, tokenizer: Callable[[], object], out: str = "input_ids") -> DataFrame:
@@ -76,8 +97,8 @@ def tokenize(df: DataFrame, text_col: str, tokenizer: Callable[[], object], out:
     def encode(texts: pd.Series) -> pd.Series:
         tok = loaded(tokenizer)
         values = texts.fillna("").tolist()
-        ids = [e.ids for e in tok.encode_batch(values)]
-        return pd.Series([i if t is not None else None for i, t in zip(ids, texts.tolist())])
+        ids = [np.array(e.ids, np.int32) for rows in chunks([*map(len, values)]) for e in tok.encode_batch(values[rows])]
+        return pd.Series([i if t is not None else None for i, t in zip(ids, texts.tolist())], dtype=object)
 
     return df.withColumn(out, encode(F.col(text_col))).withColumn("n_tokens", F.array_size(out).cast("int"))
 
