@@ -236,17 +236,19 @@ def score_tokens(
     schema = StructType([*staged.schema.fields, *[StructField(name, ArrayType(DoubleType())) for name in models]])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            seqs = [[] if x is None else list(x) for x in pdf[ids_col]]
-            by_length = sorted(range(len(seqs)), key=lambda i: len(seqs[i]))
-            scores = {name: [None] * len(seqs) for name in models}
-            for first in range(0, len(seqs), batch_size):
-                rows = by_length[first:first + batch_size]
-                starts = [int(pdf["_start"].iat[i]) for i in rows]
-                for name, model in models.items():
-                    for i, values in zip(rows, loaded(model).score([seqs[i] for i in rows], starts)):
-                        scores[name][i] = list(map(float, values))
-            yield pdf.assign(**scores)
+        for batch in batches:
+            for part in chunks([0 if x is None else len(x) for x in batch[ids_col]]):
+                pdf = batch.iloc[part]
+                seqs = [[] if x is None else x.tolist() for x in pdf[ids_col]]
+                by_length = sorted(range(len(seqs)), key=lambda i: len(seqs[i]))
+                scores = {name: [None] * len(seqs) for name in models}
+                for first in range(0, len(seqs), batch_size):
+                    rows = by_length[first:first + batch_size]
+                    starts = [int(pdf["_start"].iat[i]) for i in rows]
+                    for name, model in models.items():
+                        for i, values in zip(rows, loaded(model).score([seqs[i] for i in rows], starts)):
+                            scores[name][i] = np.array(values, float)
+                yield pdf.assign(**scores)
 
     return staged.mapInPandas(run, schema).drop("_start")
 
