@@ -94,7 +94,9 @@ def near_duplicate_pairs(
     ``docs`` has ``id`` and ``text``. Documents with fewer than ``k`` words are
     skipped. Similarities are exact (on the shingle strings) for listed pairs.
     Samples sharing a band bucket are joined on the bucket; a hot bucket is
-    split across tasks by adaptive skew-join handling.
+    split across tasks by adaptive skew-join handling. No join is broadcast: Spark
+    would judge the shingle sets by the size of the files they come from, which is
+    far smaller, and build them whole in the driver's memory.
     """
     ship_package(docs.sparkSession)
     checkpoint_root(docs.sparkSession)
@@ -102,7 +104,7 @@ def near_duplicate_pairs(
     sets = sketched.select("id", "s.sh", "s.set_key", "s.buckets").where(F.array_size("sh") > 0)
     # Shingle sets feed four branches below; store them once in the checkpoint folder.
     sets = sets.checkpoint(eager=True)
-    reps = sets.groupBy("set_key").agg(F.min("id").alias("rep"))
+    reps = sets.groupBy("set_key").agg(F.min("id").alias("rep")).hint("merge")
     member = sets.select("id", "set_key").join(reps, "set_key")
     rep_sets = sets.join(reps, (sets.set_key == reps.set_key) & (sets.id == reps.rep), "left_semi").select(
         F.col("id").alias("rep"), "sh", "buckets"
@@ -110,22 +112,22 @@ def near_duplicate_pairs(
     keyed = rep_sets.select("rep", F.posexplode("buckets").alias("band", "bucket"))
     left = keyed.select(F.col("rep").alias("ra"), "band", "bucket")
     right = keyed.select(F.col("rep").alias("rb"), "band", "bucket")
-    candidates = left.join(right, ["band", "bucket"]).where(F.col("ra") < F.col("rb")).select("ra", "rb").distinct()
+    candidates = left.join(right.hint("merge"), ["band", "bucket"]).where(F.col("ra") < F.col("rb")).select("ra", "rb").distinct()
     a_sets = rep_sets.select(F.col("rep").alias("ra"), F.col("sh").alias("sa"))
     b_sets = rep_sets.select(F.col("rep").alias("rb"), F.col("sh").alias("sb"))
     scored = (
-        candidates.join(a_sets, "ra").join(b_sets, "rb")
+        candidates.join(a_sets.hint("merge"), "ra").join(b_sets.hint("merge"), "rb")
         .select("ra", "rb", jaccard(F.col("sa"), F.col("sb")).alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )
     ma = member.select(F.col("rep").alias("ra"), F.col("id").alias("x"))
     mb = member.select(F.col("rep").alias("rb"), F.col("id").alias("y"))
-    across = scored.join(ma, "ra").join(mb, "rb").select(
+    across = scored.join(ma.hint("merge"), "ra").join(mb.hint("merge"), "rb").select(
         F.least("x", "y").alias("a_id"), F.greatest("x", "y").alias("b_id"), "similarity"
     )
     same_a = member.select("rep", F.col("id").alias("a_id"))
     same_b = member.select("rep", F.col("id").alias("b_id"))
-    within = same_a.join(same_b, "rep").where(F.col("a_id") < F.col("b_id")).select(
+    within = same_a.join(same_b.hint("merge"), "rep").where(F.col("a_id") < F.col("b_id")).select(
         "a_id", "b_id", F.lit(1.0).alias("similarity")
     )
     return across.unionByName(within)

@@ -201,3 +201,11 @@ def test_scored_rollouts_keep_their_column_types(spark, sf001):
 
     scored = score_rollouts(spark, sf001)
     assert dict(scored.dtypes)["run_id"] == "bigint" and scored.count() > 0
+
+
+def test_near_duplicate_sets_are_not_broadcast(spark):
+    """Texts are far larger than their table's estimated size suggests, so no join may gather them on the driver."""
+    docs = spark.range(6).select("id", F.lit("one two three four five six seven").alias("text"))
+    pairs = near_duplicate_pairs(docs)
+    assert pairs.count() == 15
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
