@@ -36,7 +36,12 @@ _LOADED: dict = {}
 
 
 def loaded(factory: Callable[[], object]) -> object:
-    """The object made by ``factory``, built once per Python worker."""
+    """The object made by ``factory``, built once per Python worker.
+
+    Spark gives a worker one core. A tokenizer that starts a thread for each core
+    of the machine would take time from other tasks, and memory for every thread.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     key = getattr(factory, "key", None) or repr(factory)
     if key not in _LOADED:
         _LOADED[key] = factory()

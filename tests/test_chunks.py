@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from alignkit.operators import inference
@@ -36,3 +38,18 @@ def test_long_texts_are_tokenized_and_scored_in_chunks(spark):
         "id", "n_tokens", F.array_size("logp").alias("n"), F.array_distinct("logp").alias("values")).collect()
     assert sorted(tuple(r) for r in got if r["id"] != 7) == [(i, 20_000, 19_999, [65.0 + i]) for i in range(40) if i != 7]
     assert [(r["n_tokens"], r["n"]) for r in got if r["id"] == 7] == [(None, 0)]
+
+
+class Threads:
+    """A tokenizer whose one id tells whether threads are off."""
+
+    def encode_batch(self, texts):
+        encodings = [Encoding("") for _ in texts]
+        for encoding in encodings:
+            encoding.ids = [int(os.environ.get("TOKENIZERS_PARALLELISM") == "false")]
+        return encodings
+
+
+def test_tokenizers_keep_to_the_core_of_their_task(spark):
+    texts = spark.range(3).select(F.col("id").cast("string").alias("text"))
+    assert [r["ids"] for r in inference.tokenize(texts, "text", Threads, "ids").collect()] == [[1]] * 3
