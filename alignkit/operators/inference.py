@@ -141,16 +141,25 @@ def shift_labels(ids: Column) -> tuple[Column, Column]:
 
 # Rows of one model task: enough to fill many batches, few enough to repeat when a task is lost.
 ROWS_PER_TASK = 2_000
+# Tasks for each core, at most. Every task starts Python functions anew and adds blocks to each shuffle after it;
+# more tasks than this don't share the work out any better.
+TASKS_PER_CORE = 16
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, calls: DataFrame | None = None) -> DataFrame:
     """Deal rows evenly over tasks of about ``ROWS_PER_TASK`` rows, and over all cores at least.
 
     Model calls cost far more than counting and shuffling their inputs.
     Round-robin repartitioning sorts rows first, so a retried task gets the
-    same rows.
+    same rows. Large tables get larger tasks, not ever more of them. When each
+    row will unfold into several model calls, ``calls`` holds those to count;
+    dealing rows before they unfold shuffles far less.
     """
-    return df.repartition(max(df.sparkSession.sparkContext.defaultParallelism, df.count() // ROWS_PER_TASK + 1))
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    most = max(TASKS_PER_CORE * cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    rows = (df if calls is None else calls).count()
+    return df.repartition(max(cores, min(rows // ROWS_PER_TASK + 1, most)))
 
 
 GENERATED = [
@@ -169,6 +178,7 @@ def generate(
     seed_col: str | None = None,
     batch_size: int = 16,
     prompt_is_ids: bool = False,
+    dealt: bool = False,
 ) -> DataFrame:
     """One response per row from a prompt: greedy, or sampled with a per-row seed.
 
@@ -177,13 +187,14 @@ def generate(
     ``new_ids``, ``response`` (decoded without special tokens, stripped) and
     ``n_new_tokens``. The limit comes per row, so one job serves runs with
     different caps. Output for a row depends only on that row, so a retried
-    task reproduces it.
+    task reproduces it. Rows that are ``dealt`` evenly already stay in their tasks.
     """
     ship_package(df.sparkSession)
     cap = F.lit(max_new_tokens) if isinstance(max_new_tokens, int) else F.col(max_new_tokens) if isinstance(
         max_new_tokens, str) else max_new_tokens
     seed = F.col(seed_col).cast("long") if seed_col else F.lit(None).cast("long")
-    staged = spread(df.withColumn("_cap", cap.cast("int")).withColumn("_seed", seed))
+    staged = df.withColumn("_cap", cap.cast("int")).withColumn("_seed", seed)
+    staged = staged if dealt else spread(staged)
     schema = StructType([*staged.schema.fields, *GENERATED])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -191,21 +202,23 @@ def generate(
         lm = loaded(model)
         for pdf in batches:
             news, texts = [], []
+            given = (pdf[prompt_col] if prompt_is_ids else pdf[prompt_col].fillna("")).tolist()
+            caps, seeds = pdf["_cap"].tolist(), pdf["_seed"].tolist()
             for start in range(0, len(pdf), batch_size):
-                chunk = pdf.iloc[start:start + batch_size]
+                rows = range(start, min(start + batch_size, len(pdf)))
                 if prompt_is_ids:
-                    prompts = [[] if x is None else list(x) for x in chunk[prompt_col]]
+                    prompts = [[] if given[i] is None else given[i].tolist() for i in rows]
                 else:
-                    prompts = [e.ids for e in tok.encode_batch(chunk[prompt_col].fillna("").tolist())]
+                    prompts = [e.ids for e in tok.encode_batch([given[i] for i in rows])]
                 # Rows sharing a cap are generated together.
-                out: list = [None] * len(chunk)
-                for cap_value in sorted(set(chunk["_cap"].tolist())):
-                    idx = [i for i, c in enumerate(chunk["_cap"].tolist()) if c == cap_value]
-                    seeds = None if seed_col is None else [int(chunk["_seed"].iloc[i]) for i in idx]
-                    got = lm.generate([prompts[i] for i in idx], int(cap_value), seeds)
-                    for i, ids in zip(idx, got):
-                        out[i] = list(ids)[: int(cap_value)]
-                news.extend(out)
+                out: list = [None] * len(rows)
+                for cap_value in sorted({caps[i] for i in rows}):
+                    same = [i for i in rows if caps[i] == cap_value]
+                    got = lm.generate([prompts[i - start] for i in same], int(cap_value),
+                                      None if seed_col is None else [int(seeds[i]) for i in same])
+                    for i, ids in zip(same, got):
+                        out[i - start] = list(ids)[: int(cap_value)]
+                news.extend(np.array(ids, np.int32) for ids in out)
                 texts.extend(tok.decode(ids, skip_special_tokens=True).strip() for ids in out)
             yield pdf.assign(new_ids=news, response=texts, n_new_tokens=[len(x) for x in news])
 
@@ -227,33 +240,36 @@ def generate_once(
 
 
 def score_tokens(
-    df: DataFrame, ids_col: str, start_col: Column | int, models: Mapping[str, Callable[[], object]], batch_size: int = 16
+    df: DataFrame, ids_col: str, start_col: Column | int, models: Mapping[str, Callable[[], object]], batch_size: int = 16,
+    dealt: bool = False,
 ) -> DataFrame:
     """Per-token log-probabilities of each sequence from ``start`` on, one array<double> column per named model.
 
-    All models read a task's rows in turn, so sequences are shuffled once. Rows
-    of similar length share a batch, which limits padding; a row's scores depend
-    only on that row.
+    All models read a task's rows in turn, so sequences are shuffled once, and
+    not at all when they are ``dealt`` evenly over tasks already, as stored
+    samples are. Rows of similar length share a batch, which limits padding; a
+    row's scores depend only on that row.
     """
     ship_package(df.sparkSession)
     start = F.lit(start_col) if isinstance(start_col, int) else start_col
-    staged = spread(df.withColumn("_start", start.cast("int")))
+    staged = df.withColumn("_start", start.cast("int"))
+    staged = staged if dealt else spread(staged)
     schema = StructType([*staged.schema.fields, *[StructField(name, ArrayType(DoubleType())) for name in models]])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for part in chunks([0 if x is None else len(x) for x in batch[ids_col]]):
-                pdf = batch.iloc[part]
-                seqs = [[] if x is None else x.tolist() for x in pdf[ids_col]]
+            given, first_scored = batch[ids_col].tolist(), batch["_start"].tolist()
+            for part in chunks([0 if x is None else len(x) for x in given]):
+                seqs, begins = [[] if x is None else x.tolist() for x in given[part]], first_scored[part]
                 by_length = sorted(range(len(seqs)), key=lambda i: len(seqs[i]))
                 scores = {name: [None] * len(seqs) for name in models}
                 for first in range(0, len(seqs), batch_size):
                     rows = by_length[first:first + batch_size]
-                    starts = [int(pdf["_start"].iat[i]) for i in rows]
+                    starts = [int(begins[i]) for i in rows]
                     for name, model in models.items():
                         for i, values in zip(rows, loaded(model).score([seqs[i] for i in rows], starts)):
                             scores[name][i] = np.array(values, float)
-                yield pdf.assign(**scores)
+                yield batch.iloc[part].assign(**scores)
 
     return staged.mapInPandas(run, schema).drop("_start")
 

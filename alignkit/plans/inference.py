@@ -97,15 +97,18 @@ def sample_completions(spark: SparkSession, root: str, model: Callable[[], objec
     """
     t = Tables(spark, root)
     tok = tokenizer or inf.default_tokenizer()
-    # Tokenize each prompt once, before it fans out to runs and samples.
     prompts = Asking(template, cue).problems(t.math_problems.where(F.col("split") == "train"))
-    prompts = inf.tokenize(prompts, "text", tok, out="prompt_ids")
     runs = runs_of_stage(t, "run_id", "max_new_tokens", F.coalesce("num_generations", F.lit(4)).alias("size"), stages=("grpo",))
-    grid = prompts.select("problem_id", "prompt_ids", F.inline(runs)).withColumn(
-        "sample_idx", F.explode(F.sequence(F.lit(0), F.col("size") - 1)))
-    grid = grid.withColumn("seed", F.xxhash64(F.lit(seed), "run_id", "problem_id", "sample_idx"))
-    out = inf.generate(grid.select("run_id", "problem_id", "sample_idx", "seed", "prompt_ids", "max_new_tokens"),
-                       "prompt_ids", model, tok, "max_new_tokens", seed_col="seed", prompt_is_ids=True)
+
+    def grid(asked: DataFrame, *columns: str) -> DataFrame:
+        return asked.select("problem_id", *columns, F.inline(runs)).withColumn(
+            "sample_idx", F.explode(F.sequence(F.lit(0), F.col("size") - 1)))
+
+    # Prompts are dealt over tasks and tokenized once; each then fans out to runs and samples where it lies.
+    prompts = inf.tokenize(inf.spread(prompts, grid(prompts)), "text", tok, out="prompt_ids")
+    calls = grid(prompts, "prompt_ids").withColumn("seed", F.xxhash64(F.lit(seed), "run_id", "problem_id", "sample_idx"))
+    out = inf.generate(calls.select("run_id", "problem_id", "sample_idx", "seed", "prompt_ids", "max_new_tokens"),
+                       "prompt_ids", model, tok, "max_new_tokens", seed_col="seed", prompt_is_ids=True, dealt=True)
     return out.select("run_id", "problem_id", "sample_idx", "seed", F.col("response").alias("completion"),
                       F.col("new_ids").alias("token_ids"))
 

@@ -86,25 +86,24 @@ def grpo_train(spark: SparkSession, root: str, policy: Callable[[], object], ref
     trainer's first update ascends.
     """
     t = Tables(spark, root)
-    # Samples feed both the group statistics and the rows; store them so the policy samples once.
     checkpoint_root(spark)
-    samples = sample_completions(spark, root, policy, tokenizer).checkpoint()
-    labels = ro.problem_labels(t.math_problems)
-    keyed = samples.withColumn("group_id", F.xxhash64("run_id", "problem_id")).withColumn(
-        "rollout_id", F.xxhash64("run_id", "problem_id", "sample_idx")
-    )
-    scored = ro.attach_rewards(keyed.withColumn("boxed", boxed(F.col("completion"))), labels)
-    adv = ro.group_advantages(scored, eps)
-    lp = inf.score_tokens(adv, "token_ids", 0, {"logp": policy, "logp_ref": reference}).withColumn("logp_old", F.col("logp"))
-    n = F.array_size("token_ids")
-    lp = lp.where(n > 0).select("run_id", "group_id", "advantage", "reward", n.alias("n"),
-                                ro.grpo_token_sums(clip).alias("sums"))
+    # Samples are stored, so that the policy samples once, and scored where they lie. Only what the objective
+    # needs of their tokens is kept for the joins: neither texts nor token arrays are shuffled.
+    samples = sample_completions(spark, root, policy, tokenizer).select(
+        "run_id", "problem_id", boxed(F.col("completion")).alias("boxed"), "token_ids").checkpoint()
+    lp = inf.score_tokens(samples, "token_ids", 0, {"logp": policy, "logp_ref": reference}, dealt=True)
+    sums = lp.withColumn("logp_old", F.col("logp")).select(
+        "run_id", "problem_id", F.xxhash64("run_id", "problem_id").alias("group_id"), "boxed",
+        F.array_size("token_ids").alias("n"), ro.grpo_token_sums(clip).alias("sums"),
+    ).checkpoint()
+    scored = ro.attach_rewards(sums, ro.problem_labels(t.math_problems))
+    rated = ro.group_advantages(scored, eps)
     adv = F.col("advantage")
     ratio_term = F.when(adv >= 0, adv * F.col("sums.sum_min_ratio")).otherwise(adv * F.col("sums.sum_max_ratio"))
-    per = lp.select(
-        "run_id", "group_id", ((ratio_term - F.lit(kl_coef) * F.col("sums.sum_kl")) / F.col("n")).alias("value"),
-        "reward",
-    )
+    # A completion without tokens counts in its group's rewards but has no objective.
+    per = rated.select(
+        "run_id", "group_id", F.try_divide(ratio_term - F.lit(kl_coef) * F.col("sums.sum_kl"), F.col("n")).alias("value"), "reward",
+    ).where(F.col("value").isNotNull())
     groups = per.groupBy("run_id", "group_id").agg(F.avg("value").alias("objective"), F.avg("reward").alias("reward"))
     batches = _batched(groups, "group_id", batch_size)
     return batches.groupBy("batch").agg(
