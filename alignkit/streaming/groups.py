@@ -52,7 +52,7 @@ def fill_slots(
             spread = np.std(rewards, ddof=1) if size > 1 else 0.0
             yield pd.DataFrame({
                 "run_id": key[0], "group_id": key[1], "rollout_id": rollouts, "sample_idx": slots, "reward": rewards,
-                "advantage": centred / (spread + eps), "ready_at": times[-1]})
+                "advantage": centred / (spread + eps), "ready_at": max(times)})
     if times:
         state.update((slots, rollouts, rewards, times, closed))
         state.setTimeoutTimestamp(max((times[0] + patience) // 1000, state.getCurrentWatermarkMs()) + 1)

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import tempfile
 
+import pandas as pd
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from alignkit.operators.rollouts import problem_labels
 from alignkit.sources.tables import Tables
-from alignkit.streaming.groups import run_ready_groups
+from alignkit.streaming.groups import fill_slots, run_ready_groups
 from alignkit.streaming.rollouts import run_reward_by_step, run_reward_windows, run_rollout_upsert
 from tests.oracle import compare, reference_sql
 
@@ -99,3 +100,26 @@ def test_rollout_table_quarantine_reasons(spark, odd):
         want[row["rollout_id"]] = reason(row)
     assert kept == {k for k, r in want.items() if r is None}
     assert quarantined == {k: r for k, r in want.items() if r is not None}
+
+
+class Held:
+    """The state of one group, kept in memory."""
+
+    exists = hasTimedOut = False
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+    def setTimeoutTimestamp(self, at):
+        self.timeout = at
+
+    def getCurrentWatermarkMs(self):
+        return 0
+
+
+def test_a_group_is_ready_at_its_latest_completion_in_any_order_of_arrival():
+    state, got = Held(), []
+    for slot, at in ((0, 2_000_000), (1, 1_000_000)):
+        row = {"at": at, "rollout_id": slot, "size_of_group": 2, "sample_idx": slot, "reward": 1.0}
+        got += fill_slots((1, 1), iter([pd.DataFrame([row])]), state)
+    assert [ready["ready_at"].tolist() for ready in got] == [[2_000_000] * 2]
